@@ -26,9 +26,12 @@ STATUS = "_status"
 
 def _parse(df: DataFrame, keys: list[tuple[str, str]], schema, gender_check: bool) -> DataFrame:
     body = F.col("body")
-    # Parse once; the optimizer keeps this projection separate because the
-    # parsed value is referenced many times below.
-    df = df.withColumn("_raw", parse.raw_fields(body, [k for k, _ in keys]))
+    # Parse once. The parsed value is referenced by many expressions below and
+    # by filters that callers put on the status; producing it from a generator
+    # (one output row per input row) keeps the optimizer from pushing those
+    # filters beneath it, which would re-run the parser per reference.
+    parsed_once = F.explode(F.array(parse.raw_fields(body, [k for k, _ in keys]))).alias("_raw")
+    df = df.select(*df.columns, parsed_once)
     parsed = F.get(F.col("_raw"), 0)
     one_object = parse.is_one_object(F.col("_raw"), body)
     typed: list[Column] = []
