@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from encore import schemas
 from encore.functions import time as tfn
 from encore.plans import load, merges, warehouse
+from encore.plans.layout import write_layout
 from encore.plans.staging import stage_activity_log, stage_song_metadata
 from encore.session import scratch_path, table_path
 from encore.sources import tables
@@ -138,7 +139,8 @@ def daily_incremental_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the activity feed one day's files at a time, in date order.
 
     Log files are grouped by the date in their name; each group is one nightly
-    load (the song feed is staged with the first). Output: per load, the row
+    load (the song feed is staged with the first). Staging is replaced on each
+    load, so a night merges only its own files. Output: per load, the row
     count of every staging and target table after it.
     """
     wh = fresh_warehouse(spark, tables_dir)
@@ -147,10 +149,28 @@ def daily_incremental_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
     # One entry per calendar day of files: a small, bounded list.
     days = [r[0] for r in dated.select("_file_date").distinct().orderBy(F.col("_file_date").asc_nulls_last()).collect()]
     out = []
-    no_songs = song_files.limit(0)
     for i, day in enumerate(days):
         batch = dated.where(F.col("_file_date") == day) if day is not None else dated.where(F.col("_file_date").isNull())
-        result = load.run_load(wh, batch.drop("_file_date"), song_files if i == 0 else no_songs)
+        result = load.run_load(wh, batch.drop("_file_date"), song_files if i == 0 else None, staging="replace")
         for t, n in {**result["staging"], **result["targets"]}.items():
             out.append((day, result["run"], t, n))
     return spark.createDataFrame(out, "load_date date, run int, table_name string, row_count bigint")
+
+
+def write_star_with_layout(spark: SparkSession, tables_dir: str, buckets: int = 8) -> DataFrame:
+    """Rewrite the star tables laid out for their joins, and report row counts.
+
+    songs and artists are bucketed by artist_id with the same bucket count, so
+    joining them needs no exchange; time is bucketed and sorted by start_time;
+    songplays is spread evenly; users is left as one compact table that a
+    reader broadcasts when its measured size allows. Each bucketed table is
+    first hash-partitioned on its bucket key so every bucket is written by one
+    task as one file.
+    """
+    written = write_layout(
+        spark,
+        {t: _star(spark, tables_dir, t) for t in schemas.TARGET_ORDER},
+        scratch_path(spark, "layout"),
+        buckets,
+    )
+    return load.counts_frame(spark, {t: spark.table(name).count() for t, name in written.items()})

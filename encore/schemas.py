@@ -154,6 +154,7 @@ STAR = {
     ),
 }
 STAGING = {"stg_events": STG_EVENTS, "stg_songs": STG_SONGS}
+STAGE_TABLE = {"stage_events": "stg_events", "stage_songs": "stg_songs"}
 
 # Order in which a load merges its targets.
 TARGET_ORDER = ["songs", "artists", "users", "time", "songplays"]
