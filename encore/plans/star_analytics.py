@@ -266,15 +266,15 @@ LEFT JOIN time_dim t ON f.start_time = t.start_time
 
 
 # ------------------------------------------------- approximate distincts
-def approx_daily_listeners(spark: SparkSession, tables_dir: str, rsd: float = 0.02) -> DataFrame:
+def approx_daily_listeners(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
     """Distinct listeners per day by HyperLogLog++ (relative std. error ``rsd``)."""
     return _fact(spark, tables_dir).groupBy(F.to_date("start_time").alias("play_date")).agg(
         F.approx_count_distinct("user_id", rsd).cast("bigint").alias("listeners_est")
     )
 
 
-APPROX_DAILY_LISTENERS_SQL = """
-SELECT CAST(start_time AS DATE) AS play_date, COUNT(DISTINCT user_id) AS listeners_est
+DAILY_LISTENERS_EXACT_SQL = """
+SELECT CAST(start_time AS DATE) AS play_date, COUNT(DISTINCT user_id) AS listeners
 FROM songplay_fact GROUP BY 1
 """
 
@@ -286,6 +286,6 @@ def approx_listeners_per_song(spark: SparkSession, tables_dir: str, rsd: float =
     )
 
 
-APPROX_LISTENERS_PER_SONG_SQL = """
-SELECT song_id, COUNT(DISTINCT user_id) AS listeners_est FROM songplay_fact GROUP BY song_id
+LISTENERS_PER_SONG_EXACT_SQL = """
+SELECT song_id, COUNT(DISTINCT user_id) AS listeners FROM songplay_fact GROUP BY song_id
 """
