@@ -24,12 +24,12 @@ def new_rows(batch: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFr
     Batch duplicates and NULL keys are kept; only the target's key columns are
     read, so the scan of a wide target is pruned to its keys.
     """
-    return batch.join(target.select(*keys), list(keys), "left_anti")
+    return batch.join(target.select(*keys), list(keys), "left_anti").select(*batch.columns)
 
 
 def delete_matching(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Target rows whose key does not occur in the source (delete-join)."""
-    return target.join(source.select(*keys), list(keys), "left_anti")
+    return target.join(source.select(*keys), list(keys), "left_anti").select(*target.columns)
 
 
 def update_from(
