@@ -7,7 +7,7 @@ returns the rows to append (insert-only tables) or the table's next state
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from encore import schemas
@@ -59,10 +59,17 @@ def staged_profiles(stg_events: DataFrame) -> DataFrame:
 
 
 def next_users(users: DataFrame, stg_events: DataFrame) -> DataFrame:
-    """Users as the load codes it: staged users' rows replaced by their profiles."""
-    profiles = staged_profiles(stg_events)
-    kept = merge.delete_matching(users, profiles, ["user_id"])
-    return kept.unionByName(profiles)
+    """Users as the load codes it: staged users' rows replaced by their profiles.
+
+    Loaded rows and staged profiles are unioned and grouped per user once; a
+    user keeps the loaded rows only when no profile of it was staged. Profiles
+    are distinct, so even a very active user has only a handful of rows here.
+    """
+    both = users.withColumn("_new", F.lit(False)).unionByName(
+        staged_profiles(stg_events).withColumn("_new", F.lit(True))
+    )
+    staged_user = F.max("_new").over(Window.partitionBy("user_id"))
+    return both.withColumn("_staged", staged_user).where(F.col("_new") | ~F.col("_staged")).drop("_new", "_staged")
 
 
 def next_users_level_only(users: DataFrame, stg_events: DataFrame) -> DataFrame:

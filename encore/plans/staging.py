@@ -17,6 +17,15 @@ def stage_activity_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feeds.staged_events(tables.log_lines(spark, tables_dir))
 
 
+def staged_events_once(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staged activity rows parsed once and kept in a reliable checkpoint.
+
+    For jobs that read the staged events in several branches: each branch
+    then reads typed columns instead of parsing the JSON again.
+    """
+    return stage_activity_log(spark, tables_dir).checkpoint(eager=True)
+
+
 def stage_song_metadata(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every good song metadata file as a typed 10-column staging row."""
     return feeds.staged_songs(tables.song_files(spark, tables_dir))

@@ -15,7 +15,7 @@ from encore import schemas
 from encore.functions import time as tfn
 from encore.plans import load, merges, warehouse
 from encore.plans.layout import write_layout
-from encore.plans.staging import stage_activity_log, stage_song_metadata
+from encore.plans.staging import stage_activity_log, stage_song_metadata, staged_events_once
 from encore.session import scratch_path, table_path
 from encore.sources import tables
 
@@ -57,7 +57,7 @@ def merge_users(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def merge_users_level_only(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Next users table as documented (known users take their latest level)."""
-    return merges.next_users_level_only(_star(spark, tables_dir, "users"), stage_activity_log(spark, tables_dir))
+    return merges.next_users_level_only(_star(spark, tables_dir, "users"), staged_events_once(spark, tables_dir))
 
 
 def merge_time(spark: SparkSession, tables_dir: str) -> DataFrame:
