@@ -109,11 +109,23 @@ def late_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _loose_key(titles: pd.Series) -> pd.Series:
-    # NFC form, edge white space removed, full Unicode lower-casing.
+    """NFC form, edge white space removed, full Unicode lower-casing."""
     return titles.map(lambda t: None if t is None else unicodedata.normalize("NFC", t).strip().lower())
 
 
-loose_title = F.pandas_udf(_loose_key, T.StringType())
+def loose_title(col):
+    """Column of loose title keys, computed in Arrow batches.
+
+    The function is built in a closure so it is shipped to executors by value
+    and needs nothing but the standard library there.
+    """
+
+    def key(titles: pd.Series) -> pd.Series:
+        import unicodedata as ud
+
+        return titles.map(lambda t: None if t is None else ud.normalize("NFC", t).strip().lower())
+
+    return F.pandas_udf(key, T.StringType())(col)
 
 
 def unmatched_play_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
