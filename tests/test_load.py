@@ -196,3 +196,21 @@ def test_anonymous_matched_play_fails_fact_load(spark):
     with pytest.raises(Exception, match="NOT NULL"):
         load.run_load(wh, ev, song_feed(spark, SONGS_1, 1))
     assert wh.total("time") == 5 and wh.total("songplays") == 0
+
+
+def test_reset_empties_every_table(spark):
+    wh = new_wh(spark)
+    load.run_load(wh, event_feed(spark, EVENTS_1, 1), song_feed(spark, SONGS_1, 1))
+    warehouse.reset(wh)
+    reopened = warehouse.Warehouse(spark, wh.root)
+    assert all(reopened.read(t).count() == 0 for t in list(schemas.STAGING) + schemas.TARGET_ORDER)
+    listing = {(r.table_name, r.position): r.column_name for r in warehouse.table_listing(wh).collect()}
+    assert listing[("songplays", 1)] == "songplay_id" and listing[("stg_events", 18)] == "userid"
+
+
+def test_level_only_users_in_the_load(spark):
+    wh = new_wh(spark)
+    load.run_load(wh, event_feed(spark, EVENTS_1, 1), song_feed(spark, SONGS_1, 1))
+    load.run_load(wh, event_feed(spark, EVENTS_2, 2), song_feed(spark, SONGS_2, 2), staging="replace", users="level_only")
+    assert [(r[0], r[2], r[4]) for r in table(wh, "users")] == [
+        (1, "Roe", "free"), (1, "Roe", "free"), (2, "Poe", "free"), (3, "Loe", "free")]
