@@ -27,6 +27,31 @@ def new_rows(batch: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFr
     return batch.join(target.select(*keys), list(keys), "left_anti").select(*batch.columns)
 
 
+def new_rows_by_time(batch: DataFrame, target: DataFrame, keys: Sequence[str], time_col: str) -> DataFrame:
+    """``new_rows`` for tables keyed (in part) by an event time.
+
+    A batch covers a few days while the target holds years. The target is cut
+    to the batch's time range -- two scalars, pushed into the Parquet scan so
+    files and row groups outside it are skipped -- and then to the batch's
+    calendar days, a set bounded by the number of days in the range and so
+    safe to broadcast. Only the remaining key rows take part in the anti join.
+    The batch should be cheap to read twice (a checkpoint or a table).
+    """
+    # Bounds travel as text and are cast back to the column's type, so no
+    # time zone of the Python process or the session can shift them.
+    dtype = target.schema[time_col].dataType
+    lo, hi = batch.agg(F.min(time_col).cast("string"), F.max(time_col).cast("string")).first()
+    if lo is None:
+        return new_rows(batch, target.limit(0), keys)
+    days = batch.select(F.to_date(time_col).alias("_day")).distinct()
+    near = (
+        target.select(*keys)
+        .where(F.col(time_col).between(F.lit(lo).cast(dtype), F.lit(hi).cast(dtype)))
+        .join(F.broadcast(days), F.to_date(F.col(time_col)) == F.col("_day"), "left_semi")
+    )
+    return new_rows(batch, near, keys)
+
+
 def delete_matching(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Target rows whose key does not occur in the source (delete-join)."""
     return target.join(source.select(*keys), list(keys), "left_anti").select(*target.columns)

@@ -89,11 +89,12 @@ def next_users_level_only(users: DataFrame, stg_events: DataFrame) -> DataFrame:
 def new_times(time: DataFrame, stg_events: DataFrame) -> DataFrame:
     """New distinct start seconds of staged events, with calendar parts.
 
-    Seconds are made distinct before the parts are derived. A NULL or
-    non-numeric ts fails evaluation.
+    Seconds are made distinct before the parts are derived (and fixed in a
+    checkpoint); the time table is pruned to their days before the anti join.
+    A NULL or non-numeric ts fails evaluation.
     """
-    seconds = stg_events.select(tfn.strict_start_time("ts").alias("start_time")).distinct()
-    added = merge.new_rows(seconds, time, ["start_time"])
+    seconds = stg_events.select(tfn.strict_start_time("ts").alias("start_time")).distinct().checkpoint(eager=True)
+    added = merge.new_rows_by_time(seconds, time, ["start_time"], "start_time")
     return added.select("start_time", *[c.alias(n) for n, c in tfn.calendar_parts(F.col("start_time")).items()])
 
 
@@ -139,9 +140,17 @@ def play_candidates(stg_events: DataFrame, songs: DataFrame, artists: DataFrame)
     )
 
 
-def unloaded_plays(candidates: DataFrame, songplays: DataFrame) -> DataFrame:
-    """Candidates whose (user, song, start second) is not loaded; repeats stay."""
-    return merge.new_rows(candidates, songplays, ["user_id", "song_id", "start_time"])
+def unloaded_plays(candidates: DataFrame, songplays: DataFrame, prune: bool = False) -> DataFrame:
+    """Candidates whose (user, song, start second) is not loaded; repeats stay.
+
+    With ``prune`` the loaded plays are first cut to the candidates' days (see
+    :func:`encore.operators.merge.new_rows_by_time`); the candidates should
+    then be cheap to read twice.
+    """
+    keys = ["user_id", "song_id", "start_time"]
+    if prune:
+        return merge.new_rows_by_time(candidates, songplays, keys, "start_time")
+    return merge.new_rows(candidates, songplays, keys)
 
 
 def new_songplays(
@@ -151,8 +160,14 @@ def new_songplays(
     artists: DataFrame,
     start_id: int | None = None,
 ) -> DataFrame:
-    """Plays to append, numbered on from the table's greatest songplay_id."""
-    fresh = unloaded_plays(play_candidates(stg_events, songs, artists), songplays)
+    """Plays to append, numbered on from the table's greatest songplay_id.
+
+    The candidates are fixed in a reliable checkpoint; the loaded plays are
+    then pruned to the candidates' days before the anti join, so a load reads
+    the keys of a few days of the fact table, not all of it.
+    """
+    candidates = play_candidates(stg_events, songs, artists).checkpoint(eager=True)
+    fresh = unloaded_plays(candidates, songplays, prune=True)
     fresh = quality.enforce_not_null(fresh, ["start_time", "user_id", "session_id"], "songplays")
     if start_id is None:
         start_id = songplays.agg(ids.next_id(songplays, "songplay_id")).first()[0]

@@ -24,7 +24,25 @@ BLANK = "blank"
 STATUS = "_status"
 
 
+def spread(df: DataFrame, key: list[str]) -> DataFrame:
+    """Give CPU-heavy parsing at least one task per core.
+
+    A feed delivered as a few large files can arrive in fewer input splits
+    than the cluster has cores; those rows are then hash-partitioned on their
+    record key (deterministic, so a retried task gets the same rows). Inputs
+    that already have enough splits -- any large feed -- are left alone, so
+    this never adds a shuffle of a big table.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, *key)
+
+
 def _parse(df: DataFrame, keys: list[tuple[str, str]], schema, gender_check: bool) -> DataFrame:
+    df = spread(df, [c for c in ("file_name", "line_no") if c in df.columns])
     body = F.col("body")
     # Parse once. The parsed value is referenced by many expressions below and
     # by filters that callers put on the status; producing it from a generator

@@ -14,12 +14,22 @@ def plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_staging_is_one_narrow_jvm_projection(spark, sf001):
+def test_staging_is_one_jvm_projection(spark, sf001):
     p = plan(staging.stage_activity_log(spark, sf001))
-    assert "Exchange" not in p and "Python" not in p and "ArrowEval" not in p
+    assert "Python" not in p and "ArrowEval" not in p
     assert p.count("from_json") == 1
 
 
+def test_spread_leaves_many_split_inputs_alone(spark, sf001):
+    from encore.sources import feeds
+
+    cores = spark.sparkContext.defaultParallelism
+    many = tables.log_lines(spark, sf001).repartition(cores * 2)
+    assert feeds.spread(many, ["file_name", "line_no"]) is many
+    few = tables.log_lines(spark, sf001).coalesce(1)
+    assert feeds.spread(few, ["file_name", "line_no"]).rdd.getNumPartitions() == cores
+
+
 def test_scans_are_pruned(spark, sf001):
     p = plan(star_analytics.plays_by_hour(spark, sf001))
     assert "ReadSchema: struct<start_time:timestamp_ntz,user_id:bigint>" in p
