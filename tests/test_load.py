@@ -214,3 +214,19 @@ def test_level_only_users_in_the_load(spark):
     load.run_load(wh, event_feed(spark, EVENTS_2, 2), song_feed(spark, SONGS_2, 2), staging="replace", users="level_only")
     assert [(r[0], r[2], r[4]) for r in table(wh, "users")] == [
         (1, "Roe", "free"), (1, "Roe", "free"), (2, "Poe", "free"), (3, "Loe", "free")]
+
+
+def test_ids_same_on_both_numbering_paths(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from encore.operators import ids
+    from encore.sources import tables
+
+    fact = tables.star_table(spark, sf001, "songplays").drop("songplay_id")
+    fact = fact.unionByName(fact.limit(50))  # repeated rows tie on every column
+    order = [F.col(c).asc_nulls_last() for c in merges.SONGPLAY_ORDER]
+    small = ids.assign_ids(fact, order, "songplay_id", 7)
+    large = ids.assign_ids(fact, order, "songplay_id", 7, partitions=5, single_task_rows=0)
+    assert rows(small) == rows(large)
+    got = sorted(r.songplay_id for r in large.collect())
+    assert got == list(range(7, 7 + fact.count()))
