@@ -7,12 +7,27 @@ match NULL keys, exactly like the warehouse's ``=`` predicates.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+@contextmanager
+def work_table(df: DataFrame) -> Iterator[DataFrame]:
+    """A query result kept for the duration of one merge, then released.
+
+    The rows are cached on the executors (spilling to disk as needed); a lost
+    executor's blocks are recomputed from the lineage.
+    """
+    kept = df.persist()
+    try:
+        yield kept
+    finally:
+        kept.unpersist()
+
+
 def distinct_rows(df: DataFrame, cols: Sequence[str | Column]) -> DataFrame:
     """``SELECT DISTINCT cols``: all columns compared, NULLs equal."""
     return df.select(*cols).distinct()

@@ -43,10 +43,15 @@ def new_artists(artists: DataFrame, stg_songs: DataFrame) -> DataFrame:
     return merge.insert_only(artists, artist_rows(stg_songs), ["artist_id"])[0]
 
 
+def known_user_events(stg_events: DataFrame) -> DataFrame:
+    """Staged events that carry a user id (logged-out and guest events dropped)."""
+    return stg_events.where(F.col("userid").isNotNull())
+
+
 def staged_profiles(stg_events: DataFrame) -> DataFrame:
     """Distinct (user, names, gender, level) of events with a user, any page."""
     return (
-        stg_events.where(F.col("userid").isNotNull())
+        known_user_events(stg_events)
         .select(
             F.col("userid").cast("bigint").alias("user_id"),
             "first_name",
@@ -86,6 +91,16 @@ def next_users_level_only(users: DataFrame, stg_events: DataFrame) -> DataFrame:
     return updated.unionByName(inserted)
 
 
+def with_calendar(seconds: DataFrame) -> DataFrame:
+    """start_time with hour, day, week, month, year and weekday."""
+    return seconds.select("start_time", *[c.alias(n) for n, c in tfn.calendar_parts(F.col("start_time")).items()])
+
+
+def time_rows(stg_events: DataFrame) -> DataFrame:
+    """One row per distinct event second of the staged events, with its parts."""
+    return with_calendar(stg_events.select(tfn.strict_start_time("ts").alias("start_time")).distinct())
+
+
 def new_times(time: DataFrame, stg_events: DataFrame) -> DataFrame:
     """New distinct start seconds of staged events, with calendar parts.
 
@@ -95,7 +110,7 @@ def new_times(time: DataFrame, stg_events: DataFrame) -> DataFrame:
     """
     seconds = stg_events.select(tfn.strict_start_time("ts").alias("start_time")).distinct().checkpoint(eager=True)
     added = merge.new_rows_by_time(seconds, time, ["start_time"], "start_time")
-    return added.select("start_time", *[c.alias(n) for n, c in tfn.calendar_parts(F.col("start_time")).items()])
+    return with_calendar(added)
 
 
 def matched_plays(stg_events: DataFrame, songs: DataFrame, artists: DataFrame) -> DataFrame:

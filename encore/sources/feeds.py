@@ -70,6 +70,16 @@ def _parse(df: DataFrame, keys: list[tuple[str, str]], schema, gender_check: boo
     return df.select(*passthrough, "body", status.alias(STATUS), *typed)
 
 
+def parse_json_records(df: DataFrame, mapping: list[tuple[str, str]], schema, check_gender: bool = False) -> DataFrame:
+    """Parse the ``body`` of each record into typed columns.
+
+    ``mapping`` lists (JSON key, column) pairs in the order of ``schema``'s
+    fields; keys match case-sensitively, missing keys give NULL and extra keys
+    are ignored. Returns the input columns, ``_status`` and the typed columns.
+    """
+    return _parse(df, mapping, schema, check_gender)
+
+
 def parse_log_lines(log_lines: DataFrame) -> DataFrame:
     """Activity log lines with their staging status and 18 typed columns."""
     return _parse(log_lines, schemas.EVENT_KEYS, schemas.STG_EVENTS, gender_check=True)
