@@ -230,3 +230,15 @@ def test_ids_same_on_both_numbering_paths(spark, sf001):
     assert rows(small) == rows(large)
     got = sorted(r.songplay_id for r in large.collect())
     assert got == list(range(7, 7 + fact.count()))
+
+
+def test_compaction_keeps_rows(spark):
+    wh = new_wh(spark)
+    load.run_load(wh, event_feed(spark, EVENTS_1, 1), song_feed(spark, SONGS_1, 1))
+    load.run_load(wh, event_feed(spark, EVENTS_2, 2), song_feed(spark, SONGS_2, 2))
+    before = table(wh, "songplays")
+    assert len(wh.segments("songplays")) == 2
+    wh.compact("songplays", files=1)
+    reopened = warehouse.Warehouse(spark, wh.root)
+    assert len(reopened.segments("songplays")) == 1 and table(reopened, "songplays") == before
+    assert reopened.total("songplays") == len(before)
