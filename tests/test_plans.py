@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import tempfile
 
-from pyspark.sql import functions as F
 
 from encore.plans import activity, layout, star_analytics, staging
 from encore.sources import tables
