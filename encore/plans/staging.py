@@ -49,3 +49,90 @@ def staging_counts(stg_events: DataFrame, stg_songs: DataFrame) -> DataFrame:
         )
 
     return one(stg_events, "stg_events").unionByName(one(stg_songs, "stg_songs"))
+
+
+# ---------------------------------------------------------------- reference SQL
+# The staging rules stated in plain SQL (DuckDB dialect) over the delivered
+# tables; the tests compare the jobs above with queries built on these.
+_EVENT_COLUMNS = [
+    ("artist", "artist_name", "varchar"),
+    ("auth", "ev_auth", "varchar"),
+    ("firstName", "first_name", "varchar"),
+    ("gender", "gender", "varchar"),
+    ("itemInSession", "iteminsession", "integer"),
+    ("lastName", "last_name", "varchar"),
+    ("length", "ev_length", "decimal(18,0)"),
+    ("level", "level", "varchar"),
+    ("location", "location", "varchar"),
+    ("method", "method", "varchar"),
+    ("page", "page", "varchar"),
+    ("registration", "registration", "decimal(18,0)"),
+    ("sessionId", "sessionid", "integer"),
+    ("song", "song_title", "varchar"),
+    ("status", "status", "integer"),
+    ("ts", "ts", "varchar"),
+    ("userAgent", "useragent", "varchar"),
+    ("userId", "userid", "integer"),
+]
+_SONG_COLUMNS = [
+    ("song_id", "song_id", "varchar"),
+    ("num_songs", "num_songs", "integer"),
+    ("title", "title", "varchar"),
+    ("artist_name", "artist_name", "varchar"),
+    ("artist_latitude", "artist_latitude", "decimal(18,0)"),
+    ("year", "year", "integer"),
+    ("duration", "duration", "decimal(18,0)"),
+    ("artist_id", "artist_id", "varchar"),
+    ("artist_longitude", "artist_longitude", "decimal(18,0)"),
+    ("artist_location", "artist_location", "varchar"),
+]
+
+
+def _staging_sql(table: str, key: str, columns, gender: bool) -> str:
+    raw = ",\n".join(
+        f"    CASE WHEN is_object THEN json_extract_string(body, '$.{k}') END AS r_{c}" for k, c, _ in columns
+    )
+    typed = ",\n".join(
+        f"    r_{c} AS {c}" if t == "varchar" else f"    TRY_CAST(NULLIF(r_{c}, '') AS {t.upper()}) AS {c}"
+        for _, c, t in columns
+    )
+    misfit = " OR ".join(
+        f"(r_{c} <> '' AND TRY_CAST(r_{c} AS {t.upper()}) IS NULL)" for _, c, t in columns if t != "varchar"
+    )
+    long_gender = "WHEN length(r_gender) > 1 THEN 'long_gender'" if gender else ""
+    return f"""
+SELECT {key}, body, CASE
+    WHEN NOT is_object THEN 'not_json'
+    WHEN {misfit} THEN 'bad_value'
+    {long_gender}
+    ELSE 'ok' END AS staging_status,
+{typed}
+FROM (
+  SELECT {key}, body, is_object,
+{raw}
+  FROM (
+    SELECT {key}, body,
+           json_valid(body) AND json_type(CASE WHEN json_valid(body) THEN body END::JSON) = 'OBJECT' AS is_object
+    FROM {table}
+    WHERE NOT regexp_matches(body, '^\\s*$')
+  )
+)
+"""
+
+
+PARSED_EVENTS_SQL = _staging_sql("log_lines", "file_name, line_no", _EVENT_COLUMNS, True)
+PARSED_SONGS_SQL = _staging_sql("song_files", "file_name", _SONG_COLUMNS, False)
+EVENT_COLUMNS_SQL = ", ".join(c for _, c, _ in _EVENT_COLUMNS)
+SONG_COLUMNS_SQL = ", ".join(c for _, c, _ in _SONG_COLUMNS)
+
+
+
+STAGED_EVENTS_SQL = f"SELECT {EVENT_COLUMNS_SQL} FROM ({PARSED_EVENTS_SQL}) WHERE staging_status = 'ok'"
+STAGED_SONGS_SQL = f"SELECT {SONG_COLUMNS_SQL} FROM ({PARSED_SONGS_SQL}) WHERE staging_status = 'ok'"
+BAD_LOG_LINES_SQL = (
+    f"SELECT DISTINCT file_name, line_no, staging_status AS reason FROM ({PARSED_EVENTS_SQL}) "
+    "WHERE staging_status <> 'ok'"
+)
+BAD_SONG_FILES_SQL = (
+    f"SELECT DISTINCT file_name, staging_status AS reason FROM ({PARSED_SONGS_SQL}) WHERE staging_status <> 'ok'"
+)
