@@ -15,7 +15,13 @@ from encore import schemas
 from encore.functions import time as tfn
 from encore.plans import load, merges, warehouse
 from encore.plans.layout import write_layout
-from encore.plans.staging import stage_activity_log, stage_song_metadata, staged_events_once
+from encore.plans.staging import (
+    STAGED_EVENTS_SQL,
+    STAGED_SONGS_SQL,
+    stage_activity_log,
+    stage_song_metadata,
+    staged_events_once,
+)
 from encore.session import scratch_path, table_path
 from encore.sources import tables
 
@@ -174,3 +180,77 @@ def write_star_with_layout(spark: SparkSession, tables_dir: str, buckets: int =
         buckets,
     )
     return load.counts_frame(spark, {t: spark.table(name).count() for t, name in written.items()})
+
+
+# ---------------------------------------------------------------- reference SQL
+# The same results in plain SQL (DuckDB dialect) over the delivered tables.
+_SONG_ROWS_SQL = f"SELECT DISTINCT song_id, title, artist_id, year, duration FROM ({STAGED_SONGS_SQL})"
+_ARTIST_ROWS_SQL = f"""SELECT DISTINCT artist_id, artist_name, artist_location AS location,
+       artist_latitude AS latitude, artist_longitude AS longitude FROM ({STAGED_SONGS_SQL})"""
+_START_TIME_SQL = "TIMESTAMP '1970-01-01 00:00:00' + to_seconds(CAST(ts AS BIGINT) // 1000)"
+
+MERGE_SONGS_SQL = f"""
+SELECT * FROM song_dim UNION ALL
+SELECT * FROM ({_SONG_ROWS_SQL}) s WHERE s.song_id NOT IN (SELECT song_id FROM song_dim WHERE song_id IS NOT NULL)
+"""
+
+MERGE_ARTISTS_SQL = f"""
+SELECT * FROM artist_dim UNION ALL
+SELECT * FROM ({_ARTIST_ROWS_SQL}) a
+WHERE a.artist_id NOT IN (SELECT artist_id FROM artist_dim WHERE artist_id IS NOT NULL)
+"""
+
+_PROFILES_SQL = f"""SELECT DISTINCT CAST(userid AS BIGINT) AS user_id, first_name, last_name, gender, level
+FROM ({STAGED_EVENTS_SQL}) WHERE userid IS NOT NULL"""
+
+MERGE_USERS_SQL = f"""
+SELECT * FROM user_dim WHERE user_id NOT IN (SELECT user_id FROM ({_PROFILES_SQL}))
+UNION ALL SELECT * FROM ({_PROFILES_SQL})
+"""
+
+MERGE_TIME_SQL = f"""
+WITH s AS (SELECT DISTINCT {_START_TIME_SQL} AS start_time FROM ({STAGED_EVENTS_SQL}))
+SELECT * FROM time_dim UNION ALL
+SELECT start_time, CAST(hour(start_time) AS INTEGER), CAST(day(start_time) AS INTEGER),
+       CAST(weekofyear(start_time) AS INTEGER), CAST(month(start_time) AS INTEGER),
+       CAST(year(start_time) AS INTEGER), CAST(dayofweek(start_time) AS INTEGER)
+FROM s WHERE start_time NOT IN (SELECT start_time FROM time_dim)
+"""
+
+SONGPLAYS_FROM_STAGING_SQL = f"""
+SELECT {_START_TIME_SQL.replace("CAST(ts AS BIGINT)", "TRY_CAST(e.ts AS BIGINT)")} AS start_time,
+       e.userid, e.level, s.song_id, a.artist_id, e.sessionid, e.location, e.useragent
+FROM ({STAGED_EVENTS_SQL}) e JOIN song_dim s ON e.song_title = s.title JOIN artist_dim a ON s.artist_id = a.artist_id
+"""
+
+MERGE_SONGPLAYS_SQL = f"""
+WITH songs AS ({MERGE_SONGS_SQL}), artists AS ({MERGE_ARTISTS_SQL}),
+c AS (
+  SELECT {_START_TIME_SQL.replace("CAST(ts AS BIGINT)", "CAST(e.ts AS BIGINT)")} AS start_time,
+         CAST(e.userid AS BIGINT) AS user_id, e.level, s.song_id, a.artist_id,
+         CAST(e.sessionid AS VARCHAR) AS session_id, e.location, e.useragent AS user_agent
+  FROM ({STAGED_EVENTS_SQL}) e JOIN songs s ON e.song_title = s.title JOIN artists a ON s.artist_id = a.artist_id),
+k AS (SELECT * FROM c WHERE NOT EXISTS (
+  SELECT 1 FROM songplay_fact f WHERE f.user_id = c.user_id AND f.song_id = c.song_id AND f.start_time = c.start_time))
+SELECT * FROM songplay_fact UNION ALL
+SELECT (SELECT COALESCE(MAX(songplay_id) + 1, 0) FROM songplay_fact) - 1
+         + row_number() OVER (ORDER BY start_time NULLS LAST, user_id NULLS LAST, level NULLS LAST,
+                              song_id NULLS LAST, artist_id NULLS LAST, session_id NULLS LAST,
+                              location NULLS LAST, user_agent NULLS LAST) AS songplay_id,
+       start_time, user_id, level, song_id, artist_id, session_id, location, user_agent
+FROM k
+"""
+
+STAGING_ROW_COUNTS_SQL = f"""
+SELECT 'stg_events' AS table_name, COUNT(*) AS row_count FROM ({STAGED_EVENTS_SQL})
+UNION ALL SELECT 'stg_songs', COUNT(*) FROM ({STAGED_SONGS_SQL})
+"""
+
+NIGHTLY_STAR_LOAD_SQL = f"""
+SELECT 'songs' AS table_name, COUNT(*) AS row_count FROM ({MERGE_SONGS_SQL})
+UNION ALL SELECT 'artists', COUNT(*) FROM ({MERGE_ARTISTS_SQL})
+UNION ALL SELECT 'users', COUNT(*) FROM ({MERGE_USERS_SQL})
+UNION ALL SELECT 'time', COUNT(*) FROM ({MERGE_TIME_SQL})
+UNION ALL SELECT 'songplays', COUNT(*) FROM ({MERGE_SONGPLAYS_SQL})
+"""
+RERUN_LOAD_AFTER_STOP_SQL = NIGHTLY_STAR_LOAD_SQL
