@@ -20,8 +20,14 @@ from encore import schemas
 from encore.functions import time as tfn
 from encore.operators import quality
 from encore.plans import merges
-from encore.plans.staging import stage_activity_log, stage_song_metadata
-from encore.plans.star_jobs import merged_songs
+from encore.plans.staging import (
+    PARSED_EVENTS_SQL,
+    STAGED_EVENTS_SQL,
+    STAGED_SONGS_SQL,
+    stage_activity_log,
+    stage_song_metadata,
+)
+from encore.plans.star_jobs import MERGE_SONGS_SQL, merged_songs
 from encore.sources import feeds, tables
 
 
@@ -201,3 +207,97 @@ def changed_user_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     changed = _differs_from_loaded(profiles, users, "user_id")
     loaded_rows = users.groupBy("user_id").agg(_count().alias("loaded_rows"))
     return changed.join(loaded_rows, "user_id")
+
+
+# ---------------------------------------------------------------- reference SQL
+# The same results in plain SQL (DuckDB dialect) over the delivered tables.
+_TS_TEXT = "strftime({}, '%Y-%m-%d %H:%M:%S')"
+
+AUDIT_DUPLICATE_KEYS_SQL = f"""
+SELECT 'songs' AS table_name, COALESCE(song_id, 'NULL') AS key_value, COUNT(*) AS occurrences
+FROM song_dim GROUP BY song_id HAVING COUNT(*) > 1
+UNION ALL SELECT 'artists', COALESCE(artist_id, 'NULL'), COUNT(*) FROM artist_dim GROUP BY artist_id HAVING COUNT(*) > 1
+UNION ALL SELECT 'users', COALESCE(CAST(user_id AS VARCHAR), 'NULL'), COUNT(*) FROM user_dim GROUP BY user_id HAVING COUNT(*) > 1
+UNION ALL SELECT 'time', COALESCE({_TS_TEXT.format('start_time')}, 'NULL'), COUNT(*) FROM time_dim
+  GROUP BY start_time HAVING COUNT(*) > 1
+UNION ALL SELECT 'songplays',
+  COALESCE({_TS_TEXT.format('start_time')}, 'NULL') || '|' || COALESCE(CAST(user_id AS VARCHAR), 'NULL')
+  || '|' || COALESCE(session_id, 'NULL'), COUNT(*)
+  FROM songplay_fact GROUP BY start_time, user_id, session_id HAVING COUNT(*) > 1
+"""
+
+CHECK_REQUIRED_COLUMNS_SQL = """
+SELECT 'songplays' AS table_name, c AS column_name, n AS null_rows, t AS total_rows FROM (
+  SELECT unnest(['songplay_id', 'start_time', 'user_id', 'session_id']) AS c,
+         unnest([COUNT(*) - COUNT(songplay_id), COUNT(*) - COUNT(start_time),
+                 COUNT(*) - COUNT(user_id), COUNT(*) - COUNT(session_id)]) AS n,
+         COUNT(*) AS t FROM songplay_fact)
+UNION ALL SELECT 'songs', 'song_id', COUNT(*) - COUNT(song_id), COUNT(*) FROM song_dim
+UNION ALL SELECT 'artists', 'artist_id', COUNT(*) - COUNT(artist_id), COUNT(*) FROM artist_dim
+UNION ALL SELECT 'users', 'user_id', COUNT(*) - COUNT(user_id), COUNT(*) FROM user_dim
+UNION ALL SELECT 'time', 'start_time', COUNT(*) - COUNT(start_time), COUNT(*) FROM time_dim
+"""
+
+ORPHAN_FACT_REFERENCES_SQL = f"""
+SELECT songplay_id, 'user' AS missing, CAST(user_id AS VARCHAR) AS ref_value FROM songplay_fact f
+WHERE NOT EXISTS (SELECT 1 FROM user_dim d WHERE d.user_id = f.user_id)
+UNION ALL SELECT songplay_id, 'song', song_id FROM songplay_fact f
+WHERE NOT EXISTS (SELECT 1 FROM song_dim d WHERE d.song_id = f.song_id)
+UNION ALL SELECT songplay_id, 'artist', artist_id FROM songplay_fact f
+WHERE NOT EXISTS (SELECT 1 FROM artist_dim d WHERE d.artist_id = f.artist_id)
+UNION ALL SELECT songplay_id, 'time', {_TS_TEXT.format('start_time')} FROM songplay_fact f
+WHERE NOT EXISTS (SELECT 1 FROM time_dim d WHERE d.start_time = f.start_time)
+"""
+
+REPEATED_EVENTS_SQL = f"""
+SELECT userid, sessionid, iteminsession, ts, SUM(n) AS copies, COUNT(*) AS distinct_versions
+FROM (SELECT *, COUNT(*) AS n FROM ({STAGED_EVENTS_SQL}) GROUP BY ALL)
+GROUP BY userid, sessionid, iteminsession, ts HAVING SUM(n) > 1
+"""
+
+LATE_EVENTS_SQL = f"""
+SELECT DISTINCT file_name, line_no, event_date, file_date, CAST(file_date - event_date AS INTEGER) AS days_late FROM (
+  SELECT file_name, line_no,
+         CAST(TIMESTAMP '1970-01-01 00:00:00' + to_seconds(TRY_CAST(ts AS BIGINT) // 1000) AS DATE) AS event_date,
+         TRY_CAST(substr(regexp_extract(file_name, '([^/]*)$', 1), 1, 10) AS DATE) AS file_date
+  FROM ({PARSED_EVENTS_SQL}) WHERE staging_status = 'ok' AND TRY_CAST(ts AS BIGINT) IS NOT NULL)
+WHERE file_date > event_date
+"""
+
+_STAGED_ARTISTS_SQL = f"""SELECT DISTINCT artist_id, artist_name, artist_location AS location,
+  artist_latitude AS latitude, artist_longitude AS longitude FROM ({STAGED_SONGS_SQL})"""
+
+IGNORED_SONG_CORRECTIONS_SQL = f"""
+SELECT * FROM (SELECT DISTINCT song_id, title, artist_id, year, duration FROM ({STAGED_SONGS_SQL})) s
+WHERE s.song_id IN (SELECT song_id FROM song_dim)
+  AND NOT EXISTS (SELECT 1 FROM song_dim d WHERE d.song_id IS NOT DISTINCT FROM s.song_id
+    AND d.title IS NOT DISTINCT FROM s.title AND d.artist_id IS NOT DISTINCT FROM s.artist_id
+    AND d.year IS NOT DISTINCT FROM s.year AND d.duration IS NOT DISTINCT FROM s.duration)
+"""
+
+IGNORED_ARTIST_CORRECTIONS_SQL = f"""
+SELECT * FROM ({_STAGED_ARTISTS_SQL}) s
+WHERE s.artist_id IN (SELECT artist_id FROM artist_dim)
+  AND NOT EXISTS (SELECT 1 FROM artist_dim d WHERE d.artist_id IS NOT DISTINCT FROM s.artist_id
+    AND d.artist_name IS NOT DISTINCT FROM s.artist_name AND d.location IS NOT DISTINCT FROM s.location
+    AND d.latitude IS NOT DISTINCT FROM s.latitude AND d.longitude IS NOT DISTINCT FROM s.longitude)
+"""
+
+CHANGED_USER_PROFILES_SQL = f"""
+WITH p AS (SELECT DISTINCT CAST(userid AS BIGINT) AS user_id, first_name, last_name, gender, level
+           FROM ({STAGED_EVENTS_SQL}) WHERE userid IS NOT NULL),
+n AS (SELECT user_id, COUNT(*) AS loaded_rows FROM user_dim GROUP BY user_id)
+SELECT p.*, n.loaded_rows FROM p JOIN n ON p.user_id = n.user_id
+WHERE NOT EXISTS (SELECT 1 FROM user_dim d WHERE d.user_id = p.user_id
+  AND d.first_name IS NOT DISTINCT FROM p.first_name AND d.last_name IS NOT DISTINCT FROM p.last_name
+  AND d.gender IS NOT DISTINCT FROM p.gender AND d.level IS NOT DISTINCT FROM p.level)
+"""
+
+TITLE_FANOUT_REPORT_SQL = f"""
+WITH songs AS ({MERGE_SONGS_SQL}),
+shared AS (SELECT title, COUNT(DISTINCT song_id) AS song_ids, COUNT(*) AS song_rows FROM songs
+           WHERE title IS NOT NULL GROUP BY title HAVING COUNT(DISTINCT song_id) > 1)
+SELECT s.title, s.song_ids, s.song_rows,
+       (SELECT COUNT(*) FROM ({STAGED_EVENTS_SQL}) e WHERE e.song_title = s.title) AS matched_events
+FROM shared s
+"""
