@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from encore import schemas
 from encore.functions import time as tfn
 from encore.operators import ids, merge, quality
+from encore.session import checkpointed
 
 
 def song_rows(stg_songs: DataFrame) -> DataFrame:
@@ -108,7 +109,7 @@ def new_times(time: DataFrame, stg_events: DataFrame) -> DataFrame:
     checkpoint); the time table is pruned to their days before the anti join.
     A NULL or non-numeric ts fails evaluation.
     """
-    seconds = stg_events.select(tfn.strict_start_time("ts").alias("start_time")).distinct().checkpoint(eager=True)
+    seconds = checkpointed(stg_events.select(tfn.strict_start_time("ts").alias("start_time")).distinct())
     added = merge.new_rows_by_time(seconds, time, ["start_time"], "start_time")
     return with_calendar(added)
 
@@ -181,7 +182,7 @@ def new_songplays(
     then pruned to the candidates' days before the anti join, so a load reads
     the keys of a few days of the fact table, not all of it.
     """
-    candidates = play_candidates(stg_events, songs, artists).checkpoint(eager=True)
+    candidates = checkpointed(play_candidates(stg_events, songs, artists))
     fresh = unloaded_plays(candidates, songplays, prune=True)
     fresh = quality.enforce_not_null(fresh, ["start_time", "user_id", "session_id"], "songplays")
     if start_id is None:

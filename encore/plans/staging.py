@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.sources import feeds, tables
+from encore.session import checkpointed
 
 
 def stage_activity_log(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -23,7 +24,7 @@ def staged_events_once(spark: SparkSession, tables_dir: str) -> DataFrame:
     For jobs that read the staged events in several branches: each branch
     then reads typed columns instead of parsing the JSON again.
     """
-    return stage_activity_log(spark, tables_dir).checkpoint(eager=True)
+    return checkpointed(stage_activity_log(spark, tables_dir))
 
 
 def stage_song_metadata(spark: SparkSession, tables_dir: str) -> DataFrame:
