@@ -82,12 +82,12 @@ def parse_json_records(df: DataFrame, mapping: list[tuple[str, str]], schema, ch
 
 def parse_log_lines(log_lines: DataFrame) -> DataFrame:
     """Activity log lines with their staging status and 18 typed columns."""
-    return _parse(log_lines, schemas.EVENT_KEYS, schemas.STG_EVENTS, gender_check=True)
+    return parse_json_records(log_lines, schemas.EVENT_KEYS, schemas.STG_EVENTS, check_gender=True)
 
 
 def parse_song_files(song_files: DataFrame) -> DataFrame:
     """Song metadata files with their staging status and 10 typed columns."""
-    return _parse(song_files, schemas.SONG_KEYS, schemas.STG_SONGS, gender_check=False)
+    return parse_json_records(song_files, schemas.SONG_KEYS, schemas.STG_SONGS)
 
 
 def staged_rows(parsed: DataFrame, schema) -> DataFrame:

@@ -111,8 +111,7 @@ def test_golden_two_batches_replace(spark):
 def test_calendar_parts(spark):
     ev = feeds.staged_events(event_feed(spark, [(t, "1", "R", "free", 1, None) for t in
                                                 (1541289600900, 1546214400000, 1609459200000)], 1))
-    empty = spark.createDataFrame([], schemas.TIME)
-    got = rows(merges.new_times(empty, ev))
+    got = rows(merges.time_rows(ev))
     assert got == [
         (dt.datetime(2018, 11, 4), 0, 4, 44, 11, 2018, 0),
         (dt.datetime(2018, 12, 31), 0, 31, 1, 12, 2018, 1),

@@ -149,3 +149,12 @@ def test_counts_match_brute_force(spark, request, folder):
     want_bad = {(f, n): s for (f, n, _), s in zip(lines, expected) if s not in ("ok", "blank")}
     got_bad = {(r.file_name, r.line_no): r.reason for r in feeds.bad_log_lines(df).collect()}
     assert got_bad == want_bad
+
+
+def test_staging_counts_law(spark, sf001):
+    from encore.plans import staging
+
+    counts = {r.table_name: r.row_count for r in staging.staging_counts(
+        staging.stage_activity_log(spark, sf001), staging.stage_song_metadata(spark, sf001)).collect()}
+    assert counts == {"stg_events": staging.stage_activity_log(spark, sf001).count(),
+                      "stg_songs": staging.stage_song_metadata(spark, sf001).count()}
