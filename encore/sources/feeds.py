@@ -35,8 +35,12 @@ def spread(df: DataFrame, key: list[str]) -> DataFrame:
     """
     if df.isStreaming:
         return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # sessions without an RDD view (remote clients)
+        return df
+    if splits >= cores:
         return df
     return df.repartition(cores, *key)
 
