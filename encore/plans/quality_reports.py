@@ -209,7 +209,7 @@ def changed_user_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return changed.join(loaded_rows, "user_id")
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- plain SQL
 # The same results in plain SQL (DuckDB dialect) over the delivered tables.
 _TS_TEXT = "strftime({}, '%Y-%m-%d %H:%M:%S')"
 

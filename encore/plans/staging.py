@@ -52,7 +52,7 @@ def staging_counts(stg_events: DataFrame, stg_songs: DataFrame) -> DataFrame:
     return one(stg_events, "stg_events").unionByName(one(stg_songs, "stg_songs"))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- plain SQL
 # The staging rules stated in plain SQL (DuckDB dialect) over the delivered
 # tables; the tests compare the jobs above with queries built on these.
 _EVENT_COLUMNS = [

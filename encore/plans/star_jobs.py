@@ -3,7 +3,8 @@
 Merge jobs return a table's next state as a DataFrame without writing
 anything. Load jobs run the full pipeline against a fresh warehouse folder
 under the session's shared checkpoint location (``spark.checkpoint.dir``),
-seeded by reference with the delivered star tables, and report row counts.
+seeded with the delivered star tables (read in place, not copied), and
+report row counts.
 """
 
 from __future__ import annotations
@@ -182,7 +183,7 @@ def write_star_with_layout(spark: SparkSession, tables_dir: str, buckets: int =
     return load.counts_frame(spark, {t: spark.table(name).count() for t, name in written.items()})
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- plain SQL
 # The same results in plain SQL (DuckDB dialect) over the delivered tables.
 _SONG_ROWS_SQL = f"SELECT DISTINCT song_id, title, artist_id, year, duration FROM ({STAGED_SONGS_SQL})"
 _ARTIST_ROWS_SQL = f"""SELECT DISTINCT artist_id, artist_name, artist_location AS location,
