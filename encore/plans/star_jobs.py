@@ -23,8 +23,8 @@ from encore.plans.staging import (
     stage_song_metadata,
     staged_events_once,
 )
-from encore.session import scratch_path, table_path
-from encore.sources import tables
+from encore.session import checkpointed, scratch_path, table_path
+from encore.sources import feeds, tables
 
 
 def _star(spark: SparkSession, tables_dir: str, target: str) -> DataFrame:
@@ -152,7 +152,9 @@ def daily_incremental_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     wh = fresh_warehouse(spark, tables_dir)
     log_lines, song_files = _feeds(spark, tables_dir)
-    dated = log_lines.withColumn("_file_date", tfn.file_date("file_name"))
+    # Tag every line with its file's date once; each night then reads its
+    # own lines from this checkpoint instead of rescanning the whole feed.
+    dated = checkpointed(feeds.spread(log_lines, ["file_name", "line_no"]).withColumn("_file_date", tfn.file_date("file_name")))
     # One entry per calendar day of files: a small, bounded list.
     days = [r[0] for r in dated.select("_file_date").distinct().orderBy(F.col("_file_date").asc_nulls_last()).collect()]
     out = []
