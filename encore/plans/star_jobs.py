@@ -174,7 +174,8 @@ def write_star_with_layout(spark: SparkSession, tables_dir: str, buckets: int =
     songplays is spread evenly; users is written as it comes, and a reader
     broadcasts it when its measured size allows. Each bucketed table is
     first hash-partitioned on its bucket key so every bucket is written by one
-    task as one file.
+    task as one file; choose ``buckets`` so that a bucket holds a few hundred
+    megabytes.
     """
     written = write_layout(
         spark,
