@@ -61,3 +61,16 @@ def test_bucketed_songs_and_artists_join_without_exchange(spark, sf001):
         assert joined.count() == frames["songs"].join(frames["artists"], "artist_id").count()
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", with_threshold)
+
+
+def test_layout_round_trip(spark, sf001):
+    from encore import schemas
+
+    frames = {t: tables.star_table(spark, sf001, t) for t in schemas.TARGET_ORDER}
+    names = layout.write_layout(spark, frames, tempfile.mkdtemp(prefix="encore-layout-") + "/db", 3)
+    for t, df in frames.items():
+        back = spark.table(names[t]).select(*df.columns)
+        assert back.exceptAll(df).count() == 0 and df.exceptAll(back).count() == 0, t
+    detail = spark.sql(f"DESCRIBE TABLE EXTENDED {names['time']}").collect()
+    info = {r.col_name: r.data_type for r in detail}
+    assert info.get("Num Buckets") == "3" and "start_time" in info.get("Sort Columns", "")
