@@ -30,6 +30,7 @@ def _count() -> F.Column:
 
 # ---------------------------------------------------------------- by time
 def plays_by_hour_of(fact: DataFrame) -> DataFrame:
+    """Plays and distinct listeners per hour of day of a songplays frame."""
     return (
         fact.groupBy(F.hour("start_time").cast("int").alias("hour"))
         .agg(_count().alias("plays"), F.countDistinct("user_id").alias("listeners"))

@@ -38,11 +38,13 @@ def fresh_warehouse(spark: SparkSession, tables_dir: str) -> warehouse.Warehouse
 
 
 def merged_songs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The loaded songs plus the new songs of the delivered song feed."""
     songs = _star(spark, tables_dir, "songs")
     return songs.unionByName(merges.new_songs(songs, stage_song_metadata(spark, tables_dir)))
 
 
 def merged_artists(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The loaded artists plus the new artist variants of the delivered song feed."""
     artists = _star(spark, tables_dir, "artists")
     return artists.unionByName(merges.new_artists(artists, stage_song_metadata(spark, tables_dir)))
 

@@ -21,10 +21,12 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, schema=None) ->
 
 
 def log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The delivered activity feed: (file_name, line_no, body)."""
     return read_table(spark, tables_dir, "log_lines", schemas.LOG_LINES)
 
 
 def song_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The delivered song feed: (file_name, body)."""
     return read_table(spark, tables_dir, "song_files", schemas.SONG_FILES)
 
 
