@@ -111,10 +111,16 @@ def staging_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load.counts_frame(spark, {t: wh.total(t) for t in schemas.STAGING})
 
 
-def nightly_star_load(spark: SparkSession, tables_dir: str, staging: str = "append") -> DataFrame:
-    """Stage both feeds, then merge songs, artists, users, time and songplays."""
+def nightly_star_load(
+    spark: SparkSession, tables_dir: str, staging: str = "append", users: str = "replace"
+) -> DataFrame:
+    """Stage both feeds, then merge songs, artists, users, time and songplays.
+
+    ``staging`` keeps (``append``) or drops (``replace``) earlier staging rows;
+    ``users`` picks the users merge (``replace`` or ``level_only``).
+    """
     wh = fresh_warehouse(spark, tables_dir)
-    result = load.run_load(wh, *_feeds(spark, tables_dir), staging=staging)
+    result = load.run_load(wh, *_feeds(spark, tables_dir), staging=staging, users=users)
     return load.counts_frame(spark, result["targets"])
 
 
