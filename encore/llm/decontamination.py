@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from encore.llm.joins import join_facts
 from encore.llm.words import ALPHANUMERIC, slices, split_words
 from encore.session import checkpointed, table_path
 
@@ -140,6 +141,12 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = 10, slack: in
     return found
 
 
+def without_benchmark(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFrame:
+    """The documents that hold no run of `window` words of any item, with their columns unchanged."""
+    found = find_passages(docs, items, window, slack=0).where(F.size("hits") > 0)
+    return join_facts(docs, found.select("doc_id"), "left_anti")
+
+
 def benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document: how many words lie inside 10-word runs of benchmark items, and which items those are."""
     docs, items = (spark.read.parquet(table_path(tables_dir, x)) for x in ("documents", "benchmark"))
@@ -153,9 +160,3 @@ def benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
         (F.size("hits") > 0).alias("contaminated"),
         F.size("near_items").cast("long").alias("n_near_items"),
     )
-
-
-def without_benchmark(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFrame:
-    """The documents that hold no run of `window` words of any item, with their columns unchanged."""
-    found = find_passages(docs, items, window, slack=0).where(F.size("hits") > 0)
-    return docs.join(found.select("doc_id"), "doc_id", "left_anti").select(docs.columns)

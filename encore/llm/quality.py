@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from encore.llm.joins import join_facts
 from encore.llm.words import mix, shingles, slices, split_words
 from encore.session import checkpointed, table_path
 
@@ -149,6 +150,11 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     return out.withColumn("kept", ~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= CUTOFF))
 
 
+def without_low_quality(docs: DataFrame) -> DataFrame:
+    """The documents that the quality rules keep, with their columns unchanged."""
+    return join_facts(docs, judge_quality(docs).where("not kept").select("doc_id"), "left_anti")
+
+
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts and the verdict of the quality rules for every document."""
     return judge_quality(spark.read.parquet(table_path(tables_dir, "documents")))

@@ -16,7 +16,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from encore.llm.joins import join_facts
 from encore.llm.words import Words, mix, slices, split_words
 from encore.session import checkpointed, table_path
 
@@ -88,7 +90,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         begins, fresh = split_lines(words)
         first = np.searchsorted(begins, words.bounds)
         texts, removed = [], []
-        for i, repeats in enumerate(batch["repeats"].to_pylist()):
+        for i, repeats in enumerate(batch["_repeats"].to_pylist()):
             raw = words.data[words.offsets[i] : words.offsets[i + 1]].tobytes()
             if not repeats:
                 texts.append(batch["text"][i].as_py())
@@ -105,7 +107,9 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 parts.append(piece if not gone[k] else b"\n" if b"\n" in piece and not new[k] and not gone[k - 1] else b"")
             texts.append(b"".join(parts).decode())
             removed.append(int(np.diff(np.append(lines, words.bounds[i + 1]))[gone[: len(lines)]].sum()))
-        yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(texts, pa.string()), pa.array(removed, pa.int64())], ["doc_id", "text", "removed_words"])
+        others = {c: batch[c] for c in batch.schema.names if c != "_repeats"}
+        columns = others | {"text": pa.array(texts, pa.string()), "removed_words": pa.array(removed, pa.int64())}
+        yield pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
 
 
 def repeated_windows(docs: DataFrame) -> DataFrame:
@@ -118,18 +122,22 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
 
 
 def without_repeated_lines(docs: DataFrame) -> DataFrame:
-    """Return (doc_id, text, removed_words) for each document, with repeated lines removed from the text.
+    """Remove repeated lines from every text, and add how many words that removed as `removed_words`.
 
-    Takes `doc_id` (unique) and `text`; other columns are ignored. Words are
+    Takes `doc_id` (unique) and `text`; other columns stay as they are, but for
+    one already named `removed_words`, which is replaced. Words are
     runs of non-blank characters compared without regard to A-Z or a-z; lines
     without words are not counted. Texts without repeated windows, null and
     empty ones included, come back exactly as they were. A text that repeats
     earlier text as a whole comes back without words.
     """
-    marked = docs.select("doc_id", "text").join(repeated_windows(docs), "doc_id", "left")
-    return marked.mapInArrow(_cut, "doc_id long, text string, removed_words long")
+    docs = docs.drop("removed_words")
+    repeats = repeated_windows(docs).withColumnRenamed("repeats", "_repeats")
+    marked = join_facts(docs, repeats, "left", "size(_repeats)")
+    return marked.mapInArrow(_cut, StructType(docs.schema.fields).add("removed_words", "long")).select(*docs.columns, "removed_words")
 
 
 def unrepeated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents without the lines that repeat earlier text, and how many words that removed."""
-    return without_repeated_lines(spark.read.parquet(table_path(tables_dir, "documents")))
+    docs = spark.read.parquet(table_path(tables_dir, "documents"))
+    return without_repeated_lines(docs.select("doc_id", "text"))

@@ -40,7 +40,7 @@ class Words(NamedTuple):
         return np.repeat(np.arange(len(self.bounds) - 1), np.diff(self.bounds))
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str = "text", limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+def slices(batches: Iterator[pa.RecordBatch], column: str = "text", limit: int = SLICE_BYTES, rows: int = 1 << 30) -> Iterator[pa.RecordBatch]:
     """Split batches so that the texts of a slice hold about `limit` bytes; a longer text comes alone."""
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False)
@@ -49,6 +49,7 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text", limit: int =
         while begin < len(ends):
             before = ends[begin - 1] if begin else 0
             stop = max(begin + 1, int(np.searchsorted(ends, before + limit, "right")))
+            stop = min(stop, begin + rows)
             yield batch.slice(begin, stop - begin)
             begin = stop
 
