@@ -134,7 +134,7 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
     docs = docs.drop("removed_words")
     repeats = repeated_windows(docs).withColumnRenamed("repeats", "_repeats")
     marked = join_facts(docs, repeats, "left", "size(_repeats)")
-    return marked.mapInArrow(_cut, StructType(docs.schema.fields).add("removed_words", "long")).select(*docs.columns, "removed_words")
+    return marked.mapInArrow(_cut, StructType([*docs.schema.fields]).add("removed_words", "long")).select(*docs.columns, "removed_words")
 
 
 def unrepeated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
