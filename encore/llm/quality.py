@@ -142,9 +142,11 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     counts = counts.withColumn("base_failed", F.expr("n_words < 50 or 100 * n_repeat_words > 50 * n_words"))
     labels = docs.select("doc_id", F.to_json(F.array("lang")).alias("lang"), F.to_json(F.array("lang", "source")).alias("both"))
     rows = counts.where("not base_failed").select("doc_id", "x").join(labels, "doc_id")
-    by_both, by_lang = (rows.groupBy(c).agg(F.count("*").alias(f"n_{c}")) for c in ("both", "lang"))
+    groups = rows.groupBy("lang", "both").agg(F.count("*").alias("n_both"))
+    groups = groups.join(groups.groupBy("lang").agg(F.sum("n_both").alias("n_lang")), "lang")
     cell = F.when(F.col("n_both") >= LEAST_DOCS, F.col("both")).when(F.col("n_lang") >= LEAST_DOCS, F.col("lang")).otherwise("")
-    rows = checkpointed(rows.join(by_both, "both").join(by_lang, "lang").select("doc_id", "x", cell.alias("cell")))
+    groups = checkpointed(groups.select("both", cell.alias("cell")))
+    rows = checkpointed(rows.join(groups, "both").select("doc_id", "x", "cell"))
     judged = rows.join(_estimate(rows), "cell").select("doc_id", (_distance("x", "centre", "inverse") * F.col("scale")).alias("distance"))
     out = counts.drop("x").join(judged, "doc_id", "left")
     return out.withColumn("kept", ~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= CUTOFF))
