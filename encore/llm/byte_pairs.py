@@ -9,6 +9,7 @@ once, so the work grows with the vocabulary rather than with the text.
 from __future__ import annotations
 
 import json
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -21,8 +22,8 @@ from encore.llm.words import hash_spans, text_bytes
 
 _OTHER, _LETTER, _NUMBER, _SPACE = range(4)
 _SPACES = [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
-#: Pieces remembered between slices.
-_MOST = 400_000
+#: Pieces remembered between slices; the frequent ones are met early.
+_MOST = 100_000
 
 
 def _character_kinds() -> np.ndarray:
@@ -47,7 +48,7 @@ class Encoder:
     """Encodes like `Tokenizer.from_file(path)` without added special tokens, for byte-level BPE files."""
 
     def __init__(self, path: str):
-        self.plain = Tokenizer.from_file(path)
+        self.path = path
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)
         symbols = _byte_symbols()
@@ -58,6 +59,10 @@ class Encoder:
         self.kinds = _character_kinds()
         self.known: dict[int, np.ndarray] = {}
 
+    @cached_property
+    def plain(self) -> Tokenizer:
+        return Tokenizer.from_file(self.path)
+
     def _cut(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The first byte of each piece."""
         chars = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), np.uint32)
@@ -92,13 +97,13 @@ class Encoder:
         hashes = hash_spans(data, starts, ends := np.append(starts[1:], len(data)))
         codes, distinct = pd.factorize(hashes)
         first = np.flatnonzero(np.diff(np.maximum.accumulate(codes), prepend=-1))
-        if len(self.known) > _MOST:
-            self.known.clear()
         raw, ids = data.tobytes(), []
         for key, a, b in zip(distinct.tolist(), starts[first].tolist(), ends[first].tolist(), strict=True):
             found = self.known.get(key)
             if found is None:
-                found = self.known[key] = self.pairs._encode_single_piece(raw[a:b])
+                found = self.pairs._encode_single_piece(raw[a:b])
+                if len(self.known) < _MOST:
+                    self.known[key] = found
             ids.append(found)
         lengths = np.fromiter(map(len, ids), np.int64, len(ids))
         flat = np.fromiter((x for piece in ids for x in piece), np.uint32, int(lengths.sum()))
