@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.llm.joins import join_facts
+from encore.llm.joins import join_facts, small_batches
 from encore.llm.words import ALPHANUMERIC, slices, split_words
 from encore.session import checkpointed, table_path
 
@@ -39,7 +39,7 @@ def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def index_positions(docs: DataFrame) -> DataFrame:
     """The positional inverted index of `docs` (doc_id, text): one row per shard of a few megabytes of text."""
-    return docs.select("doc_id", "text").mapInArrow(_index, _INDEX)
+    return small_batches(docs.select("doc_id", "text")).mapInArrow(_index, _INDEX)
 
 
 def _windows(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -1,4 +1,4 @@
-"""Joining whole texts with facts about some of them."""
+"""Reading whole texts, and joining them with facts about some of them."""
 
 from __future__ import annotations
 
@@ -11,6 +11,19 @@ from encore.session import checkpointed
 BROADCAST_NUMBERS = 4_000_000
 
 
+#: Rows that pass to Python at a time. Texts are long, and a worker's and the executor's buffers hold whole batches.
+BATCH_ROWS = 1_000
+_BATCH_CONF = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+def small_batches(docs: DataFrame) -> DataFrame:
+    """The same rows; from now on the session passes at most BATCH_ROWS of any table to Python at a time."""
+    conf = docs.sparkSession.conf
+    if not 0 < int(conf.get(_BATCH_CONF, "10000")) <= BATCH_ROWS:
+        conf.set(_BATCH_CONF, str(BATCH_ROWS))
+    return docs
+
+
 def join_facts(docs: DataFrame, facts: DataFrame, how: str, numbers: str = "1") -> DataFrame:
     """Join `docs` with `facts` on doc_id, without moving the texts while the facts are few.
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from encore.llm.joins import join_facts
+from encore.llm.joins import join_facts, small_batches
 from encore.llm.words import Words, mix, slices, split_words
 from encore.session import checkpointed, table_path
 
@@ -114,7 +114,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def repeated_windows(docs: DataFrame) -> DataFrame:
     """Return (doc_id, repeats): the lines where a window begins that occurred before, for documents with any."""
-    windows = docs.select("doc_id", "text").mapInArrow(_hash_windows, "hash long, doc_id long, line int")
+    windows = small_batches(docs.select("doc_id", "text")).mapInArrow(_hash_windows, "hash long, doc_id long, line int")
     first = windows.groupBy("hash").agg(F.count("*").alias("times"), F.min(F.struct("doc_id", "line")).alias("first"))
     first = checkpointed(first.where("times > 1").select("hash", "first"))
     later = windows.join(first, "hash").where(F.struct("doc_id", "line") != F.col("first"))
@@ -134,7 +134,7 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
     docs = docs.drop("removed_words")
     repeats = repeated_windows(docs).withColumnRenamed("repeats", "_repeats")
     marked = join_facts(docs, repeats, "left", "size(_repeats)")
-    return marked.mapInArrow(_cut, StructType([*docs.schema.fields]).add("removed_words", "long")).select(*docs.columns, "removed_words")
+    return small_batches(marked).mapInArrow(_cut, StructType([*docs.schema.fields]).add("removed_words", "long")).select(*docs.columns, "removed_words")
 
 
 def unrepeated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
