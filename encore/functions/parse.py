@@ -20,10 +20,14 @@ BAD_VALUE = "bad_value"
 LONG_GENDER = "long_gender"
 
 
+#: White space that JSON allows around a value.
+_SPACE = " \t\r\n"
+
+
 def raw_fields(body: Column, keys: list[str]) -> Column:
     """Parse ``body`` into an array holding one struct of string fields."""
     schema = T.ArrayType(T.StructType([T.StructField(k, T.StringType()) for k in keys]))
-    return F.from_json(F.concat(F.lit("["), body, F.lit("]")), schema)
+    return F.from_json(F.concat(F.lit("["), body, F.lit("]")), schema, {"allowSingleQuotes": "false"})
 
 
 def is_one_object(parsed: Column, body: Column) -> Column:
@@ -32,7 +36,7 @@ def is_one_object(parsed: Column, body: Column) -> Column:
         parsed.isNotNull()
         & (F.size(parsed) == 1)
         & F.get(parsed, 0).isNotNull()
-        & F.rtrim(body).endswith("}")
+        & F.rtrim(body, F.lit(_SPACE)).endswith("}")
     )
 
 

@@ -62,7 +62,7 @@ def new_rows_by_time(batch: DataFrame, target: DataFrame, keys: Sequence[str], t
     near = (
         target.select(*keys)
         .where(F.col(time_col).between(F.lit(lo).cast(dtype), F.lit(hi).cast(dtype)))
-        .join(F.broadcast(days), F.to_date(F.col(time_col)) == F.col("_day"), "left_semi")
+        .join(days, F.to_date(F.col(time_col)) == F.col("_day"), "left_semi")
     )
     return new_rows(batch, near, keys)
 

@@ -215,7 +215,7 @@ def test_level_only_users_in_the_load(spark):
         (1, "Roe", "free"), (1, "Roe", "free"), (2, "Poe", "free"), (3, "Loe", "free")]
 
 
-def test_ids_same_on_both_numbering_paths(spark, sf001):
+def test_ids_do_not_depend_on_partitions(spark, sf001):
     from pyspark.sql import functions as F
 
     from encore.operators import ids
@@ -224,11 +224,21 @@ def test_ids_same_on_both_numbering_paths(spark, sf001):
     fact = tables.star_table(spark, sf001, "songplays").drop("songplay_id")
     fact = fact.unionByName(fact.limit(50))  # repeated rows tie on every column
     order = [F.col(c).asc_nulls_last() for c in merges.SONGPLAY_ORDER]
-    small = ids.assign_ids(fact, order, "songplay_id", 7)
-    large = ids.assign_ids(fact, order, "songplay_id", 7, partitions=5, single_task_rows=0)
-    assert rows(small) == rows(large)
-    got = sorted(r.songplay_id for r in large.collect())
-    assert got == list(range(7, 7 + fact.count()))
+    few = ids.assign_ids(fact, order, "songplay_id", 7, partitions=1)
+    many = ids.assign_ids(fact, order, "songplay_id", 7, partitions=5)
+    assert rows(few) == rows(many)
+
+
+def test_ids_of_many_rows_are_dense_and_in_order(spark):
+    from pyspark.sql import functions as F
+
+    from encore.operators import ids
+
+    # Enough rows for the range partitioner to sample, not see, each partition.
+    source = spark.range(0, 400_000, numPartitions=6).select(((F.col("id") * 7919) % 400_000).alias("key"))
+    numbered = ids.assign_ids(source.repartition(6), [F.col("key").asc()], "new_id", 0, partitions=5)
+    assert numbered.where("new_id <> key").count() == 0
+    assert numbered.agg(F.countDistinct("new_id")).first()[0] == 400_000
 
 
 def test_compaction_keeps_rows(spark):
