@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.llm.joins import join_facts, small_batches
+from encore.llm.joins import join_facts, map_batches
 from encore.llm.words import ALPHANUMERIC, slices, split_words
 from encore.session import checkpointed, table_path
 
@@ -39,7 +39,7 @@ def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def index_positions(docs: DataFrame) -> DataFrame:
     """The positional inverted index of `docs` (doc_id, text): one row per shard of a few megabytes of text."""
-    return small_batches(docs.select("doc_id", "text")).mapInArrow(_index, _INDEX)
+    return map_batches(docs.select("doc_id", "text"), _index, _INDEX)
 
 
 def _windows(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -127,13 +127,14 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = 10, slack: in
     items = items.select(F.col("item_id").cast("string").alias("item_id"), "text").where("text is not null and item_id is not null")
     blocks = 1 + (items.agg(F.sum(F.length("text"))).first()[0] or 0) // BLOCK_CHARS
     items = items.withColumn("block", F.expr(f"pmod(xxhash64(item_id, text), {blocks})"))
-    index = index_positions(docs)
-    index = checkpointed(index) if blocks > 1 else index
+    index = checkpointed(index_positions(docs)) if blocks > 1 else None
     schema = "doc_id long, n_words long, hits array<int>, items array<string>, near_items array<string>"
     found = None
     for k in range(blocks):
         block = items.where(F.col("block") == k).select("item_id", "text").toArrow()
-        part = index.mapInArrow(partial(_search, items=block, size=window, slack=slack), schema)
+        search = partial(_search, items=block, size=window, slack=slack)
+        # A single block is looked up in each shard's index as soon as that is built, by the same worker.
+        part = map_batches(index, search, schema) if index is not None else map_batches(docs.select("doc_id", "text"), lambda rows, search=search: search(_index(rows)), schema)
         found = part if found is None else found.union(part)
     if blocks > 1:
         merged = [F.array_distinct(F.flatten(F.collect_list(x))).alias(x) for x in ("hits", "items", "near_items")]

@@ -2,8 +2,14 @@
 
 from __future__ import annotations
 
+import ctypes
+from collections.abc import Callable, Iterator
+from functools import partial
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from encore.session import checkpointed
 
@@ -16,12 +22,24 @@ BATCH_ROWS = 1_000
 _BATCH_CONF = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 
-def small_batches(docs: DataFrame) -> DataFrame:
-    """The same rows; from now on the session passes at most BATCH_ROWS of any table to Python at a time."""
-    conf = docs.sparkSession.conf
+def _run(batches: Iterator[pa.RecordBatch], function: Callable) -> Iterator[pa.RecordBatch]:
+    yield from function(batches)
+    # A Python worker lives on after its task, and what it holds in reserve adds up over several stages.
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
+def map_batches(df: DataFrame, function: Callable, schema: str | StructType) -> DataFrame:
+    """`mapInArrow` in small batches, by workers that give their memory back.
+
+    From then on the session passes at most BATCH_ROWS of any table at a time.
+    """
+    conf = df.sparkSession.conf
     if not 0 < int(conf.get(_BATCH_CONF, "10000")) <= BATCH_ROWS:
         conf.set(_BATCH_CONF, str(BATCH_ROWS))
-    return docs
+    return df.mapInArrow(partial(_run, function=function), schema)
 
 
 def join_facts(docs: DataFrame, facts: DataFrame, how: str, numbers: str = "1") -> DataFrame:

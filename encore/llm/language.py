@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.llm.joins import small_batches
+from encore.llm.joins import map_batches
 from encore.llm.words import slices, text_bytes
 from encore.session import table_path
 
@@ -153,7 +153,7 @@ def predict_language(docs: DataFrame, model: Model) -> DataFrame:
     uncertain to reach the model's precision. A null text or one without any
     letter is `und` with score 0.
     """
-    return small_batches(docs.select("doc_id", "text")).mapInArrow(partial(_predict, model=model), "doc_id long, lang_pred string, score double, accepted boolean")
+    return map_batches(docs.select("doc_id", "text"), partial(_predict, model=model), "doc_id long, lang_pred string, score double, accepted boolean")
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:

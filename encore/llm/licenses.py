@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.llm.joins import small_batches
+from encore.llm.joins import map_batches
 from encore.llm.words import ALPHANUMERIC, shingles, slices, split_words
 from encore.session import table_path
 
@@ -99,7 +99,7 @@ def find_licenses(docs: DataFrame, notices: dict[str, tuple[str, ...]] | None =
     letters and digits with A-Z as a-z. Null and empty texts hold no notice;
     repeated rows each get their own result.
     """
-    return small_batches(docs.select("doc_id", "text")).mapInArrow(partial(_scan, notices=notices or NOTICES), f"doc_id long, found {_FOUND}")
+    return map_batches(docs.select("doc_id", "text"), partial(_scan, notices=notices or NOTICES), f"doc_id long, found {_FOUND}")
 
 
 def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:

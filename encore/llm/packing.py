@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.llm.joins import small_batches
+from encore.llm.joins import map_batches
 from encore.llm.words import slices
 from encore.session import table_path
 
@@ -97,7 +97,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end: int = END, size: int =
     offset within the sequence. Every token lies in exactly one piece, and
     every sequence is filled without gaps to a power of two.
     """
-    return small_batches(docs.select("doc_id", "text")).mapInArrow(partial(_pack, tokenizer=tokenizer, end=end, size=size), _PIECE)
+    return map_batches(docs.select("doc_id", "text"), partial(_pack, tokenizer=tokenizer, end=end, size=size), _PIECE)
 
 
 def default_tokenizer() -> str:

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.llm.joins import join_facts, small_batches
+from encore.llm.joins import join_facts, map_batches
 from encore.llm.words import mix, shingles, slices, split_words
 from encore.session import checkpointed, table_path
 
@@ -138,7 +138,7 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     half of its words lie in three-word runs it repeats; null and empty texts
     have no words and fail. The others are kept unless they are outliers.
     """
-    counts = checkpointed(small_batches(docs.select("doc_id", "text")).mapInArrow(_measure, _COUNTS))
+    counts = checkpointed(map_batches(docs.select("doc_id", "text"), _measure, _COUNTS))
     counts = counts.withColumn("base_failed", F.expr("n_words < 50 or 100 * n_repeat_words > 50 * n_words"))
     labels = docs.select("doc_id", F.to_json(F.array("lang")).alias("lang"), F.to_json(F.array("lang", "source")).alias("both"))
     rows = counts.where("not base_failed").select("doc_id", "x").join(labels, "doc_id")

@@ -18,13 +18,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from encore.llm.joins import join_facts, small_batches
+from encore.llm.joins import join_facts, map_batches
 from encore.llm.words import Words, mix, slices, split_words
 from encore.session import checkpointed, table_path
 
 #: A line of at least so many words is wrapped, and no wrapped line is longer.
 WRAP_WORDS = 12
-#: Windows of fewer words, such as closing brackets or headings, do not count as repeated text.
+#: Repeated stretches of fewer words, such as closing brackets or headings, stay.
 LEAST_WORDS = 16
 WINDOW = 3
 
@@ -69,11 +69,10 @@ def _windows(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     lines = mix(np.add.reduceat(mix(words.hashes + place * np.uint64(0x9E3779B97F4A7C15)), begins) + lengths.astype(np.uint64))
     text = np.searchsorted(words.bounds, begins, "right") - 1
     number = np.arange(len(begins)) - np.searchsorted(begins, words.bounds)[text]
-    out, size = lines[: 1 - WINDOW], lengths[: 1 - WINDOW]
+    out = lines[: 1 - WINDOW]
     for k in range(1, WINDOW):
-        until = len(lines) - WINDOW + 1 + k
-        out, size = mix(out * np.uint64(0xD6E8FEB86659FD93) + lines[k:until]), size + lengths[k:until]
-    keep = (text[: 1 - WINDOW] == text[WINDOW - 1 :]) & (size >= LEAST_WORDS)
+        out = mix(out * np.uint64(0xD6E8FEB86659FD93) + lines[k : len(lines) - WINDOW + 1 + k])
+    keep = text[: 1 - WINDOW] == text[WINDOW - 1 :]
     return out[keep], text[: 1 - WINDOW][keep], number[: 1 - WINDOW][keep]
 
 
@@ -100,13 +99,17 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             gone = np.zeros(len(lines) + WINDOW, bool)
             for k in range(WINDOW):
                 gone[np.array(repeats) + k] = True
+            gone = gone[: len(lines)]
+            lengths = np.diff(np.append(lines, words.bounds[i + 1]))
+            stretch = np.cumsum(np.diff(gone, prepend=False) != 0)
+            gone &= np.bincount(stretch, lengths)[stretch] >= LEAST_WORDS
             at = np.append(words.starts[lines] - words.offsets[i], len(raw))
             parts = [raw[: at[0]]]
             for k in range(len(lines)):
                 piece = raw[at[k] : at[k + 1]]
                 parts.append(piece if not gone[k] else b"\n" if b"\n" in piece and not new[k] and not gone[k - 1] else b"")
             texts.append(b"".join(parts).decode())
-            removed.append(int(np.diff(np.append(lines, words.bounds[i + 1]))[gone[: len(lines)]].sum()))
+            removed.append(int(lengths[gone].sum()))
         others = {c: batch[c] for c in batch.schema.names if c != "_repeats"}
         columns = others | {"text": pa.array(texts, pa.string()), "removed_words": pa.array(removed, pa.int64())}
         yield pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
@@ -114,7 +117,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def repeated_windows(docs: DataFrame) -> DataFrame:
     """Return (doc_id, repeats): the lines where a window begins that occurred before, for documents with any."""
-    windows = small_batches(docs.select("doc_id", "text")).mapInArrow(_hash_windows, "hash long, doc_id long, line int")
+    windows = map_batches(docs.select("doc_id", "text"), _hash_windows, "hash long, doc_id long, line int")
     first = windows.groupBy("hash").agg(F.count("*").alias("times"), F.min(F.struct("doc_id", "line")).alias("first"))
     first = checkpointed(first.where("times > 1").select("hash", "first"))
     later = windows.join(first, "hash").where(F.struct("doc_id", "line") != F.col("first"))
@@ -134,7 +137,7 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
     docs = docs.drop("removed_words")
     repeats = repeated_windows(docs).withColumnRenamed("repeats", "_repeats")
     marked = join_facts(docs, repeats, "left", "size(_repeats)")
-    return small_batches(marked).mapInArrow(_cut, StructType([*docs.schema.fields]).add("removed_words", "long")).select(*docs.columns, "removed_words")
+    return map_batches(marked, _cut, StructType([*docs.schema.fields]).add("removed_words", "long")).select(*docs.columns, "removed_words")
 
 
 def unrepeated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.llm.joins import small_batches
+from encore.llm.joins import map_batches
 from encore.llm.words import slices, text_bytes
 from encore.session import table_path
 
@@ -136,7 +136,7 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     no spans; repeated rows each get their own result.
     """
     schema = "doc_id long, spans array<struct<kind: string, start: long, end: long>>"
-    return small_batches(docs.select("doc_id", "text")).mapInArrow(partial(_scan, rules=rules), schema)
+    return map_batches(docs.select("doc_id", "text"), partial(_scan, rules=rules), schema)
 
 
 def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:

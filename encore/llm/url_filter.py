@@ -33,7 +33,7 @@ TRUSTED_SITES = ("example.net", "org")
 
 DAMPING, STEPS = 0.85, 8
 #: A host is blocked if its distrust is over its trust and over so many times an even share.
-LEAST_DISTRUST = 1.0
+LEAST_DISTRUST = 0.25
 
 _LINKED_HOST = r"""(?i)href\s*=\s*["']?(?:[a-z][a-z0-9+.-]*:)?//([^/?#"'<>\s]+)"""
 

@@ -52,8 +52,6 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text", limit: int =
             stop = min(stop, begin + rows)
             yield batch.slice(begin, stop - begin)
             begin = stop
-    # A Python worker lives on after its task; what Arrow holds in reserve would add up.
-    pa.default_memory_pool().release_unused()
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
