@@ -131,11 +131,11 @@ def rerun_load_after_stop(
     wh = fresh_warehouse(spark, tables_dir)
     log_lines, song_files = _feeds(spark, tables_dir)
     try:
-        load.run_load(wh, log_lines, song_files, stop=stop)
+        load.run_load(wh, log_lines, song_files, run=0, stop=stop)
     except load.LoadStopped:
         pass
     resumed = warehouse.Warehouse(spark, wh.root)  # a new process reads the log
-    result = load.run_load(resumed, log_lines, song_files)
+    result = load.run_load(resumed, log_lines, song_files, run=0)
     return load.counts_frame(spark, result["targets"])
 
 

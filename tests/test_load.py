@@ -155,9 +155,9 @@ def test_resume_after_stop_equals_uninterrupted(spark, stop):
     broken = new_wh(spark)
     load.run_load(broken, ev1, so1)
     with pytest.raises(load.LoadStopped):
-        load.run_load(broken, ev2, so2, stop=stop)
+        load.run_load(broken, ev2, so2, run=1, stop=stop)
     resumed = warehouse.Warehouse(spark, broken.root)
-    load.run_load(resumed, ev2, so2)
+    load.run_load(resumed, ev2, so2, run=1)
     for t in list(schemas.STAGING) + schemas.TARGET_ORDER:
         assert table(resumed, t) == table(clean, t), t
 
@@ -207,6 +207,37 @@ def test_reset_empties_every_table(spark):
     assert listing[("songplays", 1)] == "songplay_id" and listing[("stg_events", 18)] == "userid"
 
 
+@pytest.mark.parametrize("staging", ["append", "replace"])
+def test_new_feeds_after_a_stop_are_staged_and_merged(spark, staging):
+    first = event_feed(spark, EVENTS_1, 1), song_feed(spark, SONGS_1, 1)
+    second = event_feed(spark, EVENTS_2, 2), song_feed(spark, SONGS_2, 2)
+    wh, clean = new_wh(spark), new_wh(spark)
+    with pytest.raises(load.LoadStopped):
+        load.run_load(wh, *first, staging=staging, stop=("songs", "before"))
+    assert load.run_load(wh, *second, staging=staging)["staging"] == {"stg_events": 8, "stg_songs": 7}
+    load.run_load(clean, first[0].union(second[0]), first[1].union(second[1]))
+    for name in schemas.TARGET_ORDER:
+        assert table(wh, name) == table(clean, name)
+    with pytest.raises(ValueError, match="cannot be resumed"):
+        load.run_load(wh, *first, run=0)
+
+
+@pytest.mark.parametrize("stop", [None, ("users", "during")])
+def test_load_after_a_reset_starts_anew(spark, stop):
+    feeds_1 = event_feed(spark, EVENTS_1, 1), song_feed(spark, SONGS_1, 1)
+    wh, clean = new_wh(spark), new_wh(spark)
+    try:
+        load.run_load(wh, *feeds_1, stop=stop)
+    except load.LoadStopped:
+        pass
+    warehouse.reset(wh)
+    load.run_load(wh, *feeds_1)
+    load.run_load(clean, *feeds_1)
+    for name in [*schemas.STAGING, *schemas.TARGET_ORDER]:
+        assert table(wh, name) == table(clean, name)
+    assert min(plays(wh))[0] == 0
+
+
 def test_level_only_users_in_the_load(spark):
     wh = new_wh(spark)
     load.run_load(wh, event_feed(spark, EVENTS_1, 1), song_feed(spark, SONGS_1, 1))
