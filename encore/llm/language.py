@@ -139,8 +139,16 @@ def _predict(batches: Iterator[pa.RecordBatch], model: Model) -> Iterator[pa.Rec
 
 
 def train_on(labelled: DataFrame) -> Model:
-    """Train on at most SAMPLE_TEXTS texts of `labelled` (doc_id, text, lang), the first by the hash of their id."""
-    rows = labelled.where("text is not null and lang is not null").select("doc_id", F.substring("text", 1, SAMPLE_CHARS).alias("text"), "lang")
+    """Train on at most SAMPLE_TEXTS texts of `labelled` (doc_id, text, lang), the first by the hash of their id.
+
+    A count of the rows first tells which hashes are low enough, so that each
+    task sends a few texts to the driver and not a full sample of its own.
+    """
+    rows = labelled.where("text is not null and lang is not null")
+    known = rows.count()
+    if known > 2 * SAMPLE_TEXTS:
+        rows = rows.where(F.xxhash64("doc_id") < 2 * SAMPLE_TEXTS * 2**64 // known - 2**63)
+    rows = rows.select("doc_id", F.substring("text", 1, SAMPLE_CHARS).alias("text"), "lang")
     rows = rows.orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_TEXTS).toPandas()
     return train(rows["text"].tolist(), rows["lang"].tolist())
 
