@@ -57,6 +57,12 @@ def _parents(host: Column) -> Column:
     return F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
 
 
+def _constants(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
+    """A small table of constants that Spark makes by itself, without Python workers."""
+    values = F.array(*(F.struct(*map(F.lit, row)) for row in rows)).cast(f"array<struct<{schema}>>")
+    return spark.range(0, 1, 1, 1).select(F.inline(values))
+
+
 def host_links(pages: DataFrame, sites: tuple[str, ...]) -> DataFrame:
     """Links between hosts with their weight: (src, dst, weight).
 
@@ -68,7 +74,7 @@ def host_links(pages: DataFrame, sites: tuple[str, ...]) -> DataFrame:
     links = found.select("src", F.explode("to").alias("dst")).select("src", lower_ascii(F.col("dst")).alias("dst"))
     links = links.where("src <> dst and src <> ''").groupBy("src", "dst").agg(F.count("*").cast("double").alias("weight"))
     hosts = pages.select(url_host(F.col("url")).alias("host")).where("host <> ''").distinct()
-    known = hosts.union(spark.createDataFrame([(x,) for x in sites], "host string")).distinct()
+    known = hosts.union(_constants(spark, [(x,) for x in sites], "host: string")).distinct()
     above = known.select(F.col("host").alias("src"), F.posexplode(_parents(F.col("host"))).alias("up", "host")).where("up > 0")
     above = above.join(known, "host").groupBy("src").agg(F.min_by("host", "up").alias("dst"))
     above = above.select("src", "dst", F.lit(1.0).alias("weight"))
@@ -78,7 +84,7 @@ def host_links(pages: DataFrame, sites: tuple[str, ...]) -> DataFrame:
 def spread(links: DataFrame, seeds: tuple[str, ...]) -> DataFrame:
     """Personalised PageRank from `seeds` along (src, dst, weight): (host, score); hosts out of reach have no row."""
     spark = links.sparkSession
-    start = spark.createDataFrame([(x, 1.0 / len(seeds)) for x in seeds], "host string, score double")
+    start = _constants(spark, [(x, 1.0 / len(seeds)) for x in seeds], "host: string, score: double")
     out = links.groupBy("src").agg(F.sum("weight").alias("total"))
     shares = checkpointed(links.join(out, "src").groupBy("src", "dst").agg(F.sum(F.col("weight") / F.col("total")).alias("share")))
     scores = start
@@ -112,7 +118,7 @@ def filter_urls(pages: DataFrame, rules: tuple[Rule, ...] = RULES, trusted: tupl
     """
     spark = pages.sparkSession
     hosts = judge_hosts(pages, trusted, blocked).select("host", F.col("verdict").alias("host_verdict"))
-    listed = spark.createDataFrame([tuple(x) for x in rules], "rule_verdict string, rule_host string, rule_path string")
+    listed = _constants(spark, [*rules], "rule_verdict: string, rule_host: string, rule_path: string")
     fitting = hosts.select("host", F.explode(_parents(F.col("host"))).alias("rule_host")).join(listed, "rule_host")
     rule = F.struct((-F.length(F.concat("rule_host", "rule_path"))).alias("order"), "rule_host", "rule_path", "rule_verdict")
     fitting = fitting.groupBy("host").agg(F.array_sort(F.collect_list(rule)).alias("rules"))
