@@ -24,8 +24,8 @@ from encore.llm.words import slices, text_bytes
 from encore.session import table_path
 
 HASHES, WIDTH = 1 << 15, 16
-#: Labelled texts to learn from, drawn by the hash of their id, and the characters of each that are learned from.
-SAMPLE_TEXTS, SAMPLE_CHARS = 4_000, 4_000
+#: Labelled texts to learn from, drawn by the hash of their id.
+SAMPLE_TEXTS = 4_000
 STEPS, RATE, BATCH = 2_000, 0.5, 32
 #: Share of correct answers that the accepted predictions reach on the calibration texts.
 PRECISION = 0.99
@@ -58,11 +58,17 @@ def _subwords(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return a, b
 
 
-def _features(text: str) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of a text's subwords, and the share of each."""
-    hashes = np.concatenate(_subwords(np.frombuffer(text.encode(), np.uint8)))
-    hashes, found = np.unique(hashes[hashes > 0], return_counts=True)
-    return hashes, (found / max(found.sum(), 1)).astype(np.float32)
+def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The hashes of each whole text's subwords and the share of each: at most HASHES of both, however long the text."""
+    for batch in slices(batches):
+        data, offsets = text_bytes(batch["text"])
+        columns: tuple[list, list] = [], []
+        for a, b in zip(offsets[:-1], offsets[1:], strict=True):
+            hashes = np.concatenate(_subwords(data[a:b]))
+            hashes, found = np.unique(hashes[hashes > 0], return_counts=True)
+            columns[0].append(hashes.astype(np.uint16).tobytes())
+            columns[1].append((found / max(found.sum(), 1)).astype(np.float32).tobytes())
+        yield pa.RecordBatch.from_arrays([*(pa.array(x, pa.binary()) for x in columns), batch["lang"]], ["hashes", "shares", "lang"])
 
 
 def _softmax(x: np.ndarray) -> np.ndarray:
@@ -70,17 +76,19 @@ def _softmax(x: np.ndarray) -> np.ndarray:
     return x / x.sum(1, keepdims=True)
 
 
-def train(texts: list[str], labels: list[str], seed: int = 1) -> Model:
-    """Fit embeddings and the linear layer on four fifths of the texts, and calibrate on the rest."""
+def train(seen: list[tuple[np.ndarray, np.ndarray]], labels: list[str], seed: int = 1) -> Model:
+    """Fit embeddings and the linear layer on four fifths of the texts, and calibrate on the rest.
+
+    `seen` holds the subword hashes of each text and their shares.
+    """
     languages, rng = sorted(set(labels)), np.random.default_rng(seed)
     target = np.array([languages.index(x) for x in labels])
-    order = rng.permutation(len(texts))
+    order = rng.permutation(len(seen))
     held, used = np.split(order, [len(order) // 5])
     used = used if len(used) else order
     embeddings = rng.normal(0, 1 / WIDTH, (HASHES, WIDTH)).astype(np.float32)
     layer = np.zeros((WIDTH, len(languages)), np.float32)
-    seen = [_features(text) for text in texts]
-    for step in range(STEPS if texts else 0):
+    for step in range(STEPS if seen else 0):
         rows = rng.choice(used, BATCH)
         rate = RATE * (1 - step / STEPS)
         hashes, column = np.unique(np.concatenate([seen[i][0] for i in rows]), return_inverse=True)
@@ -139,18 +147,19 @@ def _predict(batches: Iterator[pa.RecordBatch], model: Model) -> Iterator[pa.Rec
 
 
 def train_on(labelled: DataFrame) -> Model:
-    """Train on at most SAMPLE_TEXTS texts of `labelled` (doc_id, text, lang), the first by the hash of their id.
+    """Train on at most SAMPLE_TEXTS whole texts of `labelled` (doc_id, text, lang), the first by the hash of their id.
 
-    A count of the rows first tells which hashes are low enough, so that each
-    task sends a few texts to the driver and not a full sample of its own.
+    The greatest hash among them is found first, on ids alone. Tasks then count
+    the subwords of the texts up to it, and only these counts reach the driver.
     """
+    place = F.xxhash64("doc_id")
     rows = labelled.where("text is not null and lang is not null")
-    known = rows.count()
-    if known > 2 * SAMPLE_TEXTS:
-        rows = rows.where(F.xxhash64("doc_id") < 2 * SAMPLE_TEXTS * 2**64 // known - 2**63)
-    rows = rows.select("doc_id", F.substring("text", 1, SAMPLE_CHARS).alias("text"), "lang")
-    rows = rows.orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_TEXTS).toPandas()
-    return train(rows["text"].tolist(), rows["lang"].tolist())
+    last = rows.select(place.alias("place")).orderBy("place").limit(SAMPLE_TEXTS).agg(F.max("place")).first()[0]
+    chosen = rows.where(place <= F.lit(last)).select("text", "lang")
+    counted = map_batches(chosen, _features, "hashes binary, shares binary, lang string").limit(SAMPLE_TEXTS).toPandas()
+    counted = counted.sort_values(["hashes", "lang"])  # tasks may answer in any order
+    seen = [(np.frombuffer(x, np.uint16), np.frombuffer(y, np.float32)) for x, y in zip(counted["hashes"], counted["shares"], strict=True)]
+    return train(seen, counted["lang"].tolist())
 
 
 def predict_language(docs: DataFrame, model: Model) -> DataFrame:
