@@ -24,8 +24,8 @@ from encore.plans.staging import (
     PARSED_EVENTS_SQL,
     STAGED_EVENTS_SQL,
     STAGED_SONGS_SQL,
-    stage_activity_log,
-    stage_song_metadata,
+    activity_rows,
+    song_rows,
 )
 from encore.plans.star_jobs import MERGE_SONGS_SQL, merged_songs
 from encore.sources import feeds, tables
@@ -87,7 +87,7 @@ EVENT_ID = ["userid", "sessionid", "iteminsession", "ts"]
 
 def repeated_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Event identities staged more than once, with copies and distinct versions."""
-    ev = stage_activity_log(spark, tables_dir)
+    ev = activity_rows(spark, tables_dir)
     # Count copies per full row first (a partial aggregate), then per identity.
     versions = ev.groupBy(*schemas.STG_EVENTS.fieldNames()).agg(_count().alias("_copies"))
     return (
@@ -140,7 +140,7 @@ def unmatched_play_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
     The Python normalisation runs only on distinct titles (Arrow batches), never
     per event.
     """
-    plays = stage_activity_log(spark, tables_dir).where(
+    plays = activity_rows(spark, tables_dir).where(
         (F.col("page") == "NextSong") & F.col("song_title").isNotNull()
     )
     titles = merged_songs(spark, tables_dir).select(F.col("title").alias("song_title")).where(
@@ -163,7 +163,7 @@ def title_fanout_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         .where(F.col("song_ids") > 1)
     )
     matched = (
-        stage_activity_log(spark, tables_dir)
+        activity_rows(spark, tables_dir)
         .where(F.col("song_title").isNotNull())
         .join(shared.select(F.col("title").alias("song_title")), "song_title", "left_semi")
         .groupBy(F.col("song_title").alias("title"))
@@ -184,13 +184,13 @@ def _differs_from_loaded(staged: DataFrame, loaded: DataFrame, key: str) -> Data
 
 def ignored_song_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Staged song rows that differ from a loaded song and so are ignored."""
-    staged = stage_song_metadata(spark, tables_dir).select(*schemas.SONGS.fieldNames())
+    staged = song_rows(spark, tables_dir).select(*schemas.SONGS.fieldNames())
     return _differs_from_loaded(staged, _star(spark, tables_dir, "songs"), "song_id")
 
 
 def ignored_artist_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Staged artist rows that differ from a loaded artist and so are ignored."""
-    staged = stage_song_metadata(spark, tables_dir).select(
+    staged = song_rows(spark, tables_dir).select(
         "artist_id",
         "artist_name",
         F.col("artist_location").alias("location"),
@@ -203,7 +203,7 @@ def ignored_artist_corrections(spark: SparkSession, tables_dir: str) -> DataFram
 def changed_user_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Staged profiles of loaded users that differ from every loaded row of them."""
     users = _star(spark, tables_dir, "users")
-    profiles = merges.staged_profiles(stage_activity_log(spark, tables_dir))
+    profiles = merges.staged_profiles(activity_rows(spark, tables_dir))
     changed = _differs_from_loaded(profiles, users, "user_id")
     loaded_rows = users.groupBy("user_id").agg(_count().alias("loaded_rows"))
     return changed.join(loaded_rows, "user_id")

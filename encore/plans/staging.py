@@ -1,45 +1,101 @@
 """Staging jobs over the delivered feeds.
 
 Each job takes a SparkSession and the folder holding the delivered tables
-(``log_lines``, ``song_files``, ...) and returns a DataFrame.
+(``log_lines``, ``song_files``, ...) and returns a DataFrame. The jobs that
+stage or set aside records write them to a new folder of the session's shared
+scratch location and return what was written.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from encore import schemas
+from encore.session import checkpointed, scratch_path
 from encore.sources import feeds, tables
-from encore.session import checkpointed
 
 
-def stage_activity_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every good activity log line as a typed 18-column staging row."""
+class StagingRejected(RuntimeError):
+    """More bad records than the staging load allows; nothing was staged."""
+
+
+def write_by_status(
+    parsed: DataFrame, schema: StructType, path: str, max_errors: int | None = None
+) -> tuple[dict[str, int], dict[str, int]]:
+    """Write parsed records once, good and rejected ones apart: their folders, each with its row count.
+
+    Good records have the columns of ``schema``; rejected ones have file_name,
+    line_no (if the feed has it), reason and body. With more than
+    ``max_errors`` rejected records the call fails, and no folder should be
+    used. The rows are counted from the written files' footers.
+    """
+    status = F.col(feeds.STATUS)
+    rejected = status != feeds.OK
+    key = [c for c in ("file_name", "line_no") if c in parsed.columns]
+    columns = [*key, F.when(rejected, F.col("body")).alias("body"), F.when(rejected, status).alias("reason"), *schema.fieldNames(), status]
+    parsed.where(status != feeds.BLANK).select(*columns).write.partitionBy(feeds.STATUS).parquet(path)
+    written = parsed.sparkSession.read.schema(f"{feeds.STATUS} string").parquet(path)
+    counts = {f"{path}/{feeds.STATUS}={name}": n for name, n in written.groupBy(feeds.STATUS).count().collect()}
+    good = {folder: n for folder, n in counts.items() if folder.endswith(f"={feeds.OK}")}
+    bad = {folder: n for folder, n in counts.items() if folder not in good}
+    if max_errors is not None and sum(bad.values()) > max_errors:
+        raise StagingRejected(f"{sum(bad.values())} bad records, more than max_errors={max_errors}")
+    return good, bad
+
+
+def _staged(parsed: DataFrame, schema: StructType, max_errors: int | None) -> DataFrame:
+    spark = parsed.sparkSession
+    good, _ = write_by_status(parsed, schema, scratch_path(spark, "staging"), max_errors)
+    return spark.read.schema(schema).parquet(*good) if good else spark.createDataFrame([], schema)
+
+
+def stage_activity_log(spark: SparkSession, tables_dir: str, max_errors: int | None = None) -> DataFrame:
+    """Stage every good activity log line as a typed 18-column row, and set the bad lines aside."""
+    return _staged(feeds.parse_log_lines(tables.log_lines(spark, tables_dir)), schemas.STG_EVENTS, max_errors)
+
+
+def stage_song_metadata(spark: SparkSession, tables_dir: str, max_errors: int | None = None) -> DataFrame:
+    """Stage every good song metadata file as a typed 10-column row, and set the bad files aside."""
+    return _staged(feeds.parse_song_files(tables.song_files(spark, tables_dir)), schemas.STG_SONGS, max_errors)
+
+
+def activity_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The staging rows of the activity feed, for jobs that go on from them without writing them."""
     return feeds.staged_events(tables.log_lines(spark, tables_dir))
 
 
-def staged_events_once(spark: SparkSession, tables_dir: str) -> DataFrame:
+def song_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The staging rows of the song feed, for jobs that go on from them without writing them."""
+    return feeds.staged_songs(tables.song_files(spark, tables_dir))
+
+
+def staged_events_once(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
     """Staged activity rows parsed once and kept in a reliable checkpoint.
 
     For jobs that read the staged events in several branches: each branch
-    then reads typed columns instead of parsing the JSON again.
+    then reads typed columns instead of parsing the JSON again. Name the
+    ``columns`` that the job needs, and only those are kept.
     """
-    return checkpointed(stage_activity_log(spark, tables_dir))
+    return checkpointed(activity_rows(spark, tables_dir).select(*columns or ["*"]))
 
 
-def stage_song_metadata(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every good song metadata file as a typed 10-column staging row."""
-    return feeds.staged_songs(tables.song_files(spark, tables_dir))
+def _quarantined(rejected: DataFrame) -> DataFrame:
+    """Write rejected records with their bodies, and return them without."""
+    path = scratch_path(rejected.sparkSession, "quarantine")
+    rejected.write.parquet(path)
+    return rejected.sparkSession.read.schema(rejected.schema).parquet(path).drop("body")
 
 
 def bad_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Log lines the staging load rejects, with the first reason that applies."""
-    return feeds.bad_log_lines(tables.log_lines(spark, tables_dir))
+    """Set aside the log lines that staging rejects, and list them with the first reason that applies."""
+    return _quarantined(feeds.rejected_rows(feeds.parse_log_lines(tables.log_lines(spark, tables_dir)), ["file_name", "line_no"]))
 
 
 def bad_song_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Song files the staging load rejects, with the reason."""
-    return feeds.bad_song_files(tables.song_files(spark, tables_dir))
+    """Set aside the song files that staging rejects, and list them with the reason."""
+    return _quarantined(feeds.rejected_rows(feeds.parse_song_files(tables.song_files(spark, tables_dir)), ["file_name"]))
 
 
 def staging_counts(stg_events: DataFrame, stg_songs: DataFrame) -> DataFrame:

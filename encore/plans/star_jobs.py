@@ -1,10 +1,10 @@
 """Star-schema jobs over the delivered tables.
 
-Merge jobs return a table's next state as a DataFrame without writing
-anything. Load jobs run the full pipeline against a fresh warehouse folder
-under the session's shared checkpoint location (``spark.checkpoint.dir``),
-seeded with the delivered star tables (read in place, not copied), and
-report row counts.
+Merge jobs write what they add to a table, or its whole next state, to a new
+folder under the session's shared checkpoint location
+(``spark.checkpoint.dir``) and return the table's next state. Load jobs run the
+full pipeline against a fresh warehouse there, whose star tables start as the
+delivered ones (read in place, not copied), and report row counts.
 """
 
 from __future__ import annotations
@@ -19,9 +19,10 @@ from encore.plans.layout import write_layout
 from encore.plans.staging import (
     STAGED_EVENTS_SQL,
     STAGED_SONGS_SQL,
-    stage_activity_log,
-    stage_song_metadata,
+    activity_rows,
+    song_rows,
     staged_events_once,
+    staging_counts,
 )
 from encore.session import checkpointed, scratch_path, table_path
 from encore.sources import feeds, tables
@@ -37,60 +38,64 @@ def fresh_warehouse(spark: SparkSession, tables_dir: str) -> warehouse.Warehouse
     return warehouse.create(spark, scratch_path(spark, "warehouse"), seed)
 
 
-def merged_songs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The loaded songs plus the new songs of the delivered song feed."""
+def _written(spark: SparkSession, table: str, df: DataFrame) -> DataFrame:
+    """``df`` as written to a new folder; a row that breaks the table's rules fails the write."""
+    path = scratch_path(spark, table)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def merged_songs(spark: SparkSession, tables_dir: str, stg_songs: DataFrame | None = None) -> DataFrame:
+    """The loaded songs plus the new songs of the delivered song feed (or of ``stg_songs``, its staged rows)."""
     songs = _star(spark, tables_dir, "songs")
-    return songs.unionByName(merges.new_songs(songs, stage_song_metadata(spark, tables_dir)))
+    return songs.unionByName(merges.new_songs(songs, stg_songs or song_rows(spark, tables_dir)))
 
 
-def merged_artists(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The loaded artists plus the new artist variants of the delivered song feed."""
+def merged_artists(spark: SparkSession, tables_dir: str, stg_songs: DataFrame | None = None) -> DataFrame:
+    """The loaded artists plus the new artist variants of the delivered song feed (or of ``stg_songs``)."""
     artists = _star(spark, tables_dir, "artists")
-    return artists.unionByName(merges.new_artists(artists, stage_song_metadata(spark, tables_dir)))
+    return artists.unionByName(merges.new_artists(artists, stg_songs or song_rows(spark, tables_dir)))
 
 
 def merge_songs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Next songs table: loaded songs unchanged plus distinct new songs."""
-    return merged_songs(spark, tables_dir)
+    """Write the next songs table: loaded songs unchanged plus distinct new songs."""
+    return _written(spark, "songs", merged_songs(spark, tables_dir))
 
 
 def merge_artists(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Next artists table: loaded artists unchanged plus every variant of new ones."""
-    return merged_artists(spark, tables_dir)
+    """Write the next artists table: loaded artists unchanged plus every variant of new ones."""
+    return _written(spark, "artists", merged_artists(spark, tables_dir))
 
 
 def merge_users(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Next users table as the load codes it (staged users' rows replaced)."""
-    return merges.next_users(_star(spark, tables_dir, "users"), stage_activity_log(spark, tables_dir))
+    """Write the next users table, in which profiles replace the rows of staged users."""
+    return _written(spark, "users", merges.next_users(_star(spark, tables_dir, "users"), activity_rows(spark, tables_dir)))
 
 
 def merge_users_level_only(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Next users table as documented (known users take their latest level)."""
-    return merges.next_users_level_only(_star(spark, tables_dir, "users"), staged_events_once(spark, tables_dir))
+    """Write the next users table, in which known users take only their latest level."""
+    events = staged_events_once(spark, tables_dir, "userid", "first_name", "last_name", "gender", "level", "ts")
+    return _written(spark, "users", merges.next_users_level_only(_star(spark, tables_dir, "users"), events))
 
 
 def merge_time(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Next time table: loaded seconds plus each new event second with its parts."""
+    """Append each new event second with its calendar parts to the time table."""
     time = _star(spark, tables_dir, "time")
-    return time.unionByName(merges.new_times(time, stage_activity_log(spark, tables_dir)))
+    return time.unionByName(_written(spark, "time", merges.new_times(time, activity_rows(spark, tables_dir))))
 
 
 def merge_songplays(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Next songplays table: loaded plays plus new matched plays with fresh ids."""
-    fact = _star(spark, tables_dir, "songplays")
-    added = merges.new_songplays(
-        fact,
-        stage_activity_log(spark, tables_dir),
-        merged_songs(spark, tables_dir),
-        merged_artists(spark, tables_dir),
-    )
-    return fact.unionByName(added)
+    """Append new matched plays with fresh ids to the songplays table."""
+    fact, stg_songs = _star(spark, tables_dir, "songplays"), checkpointed(song_rows(spark, tables_dir))
+    songs, artists = merged_songs(spark, tables_dir, stg_songs), merged_artists(spark, tables_dir, stg_songs)
+    added = merges.new_songplays(fact, activity_rows(spark, tables_dir), songs, artists)
+    return fact.unionByName(_written(spark, "songplays", added))
 
 
 def songplays_from_staging(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which user played which song, by which artist, and when."""
     return merges.matched_plays(
-        stage_activity_log(spark, tables_dir),
+        activity_rows(spark, tables_dir),
         _star(spark, tables_dir, "songs"),
         _star(spark, tables_dir, "artists"),
     )
@@ -104,11 +109,9 @@ def staging_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stage both feeds into empty staging tables and report their row counts."""
     wh = warehouse.create(spark, scratch_path(spark, "warehouse"))
     log_lines, song_files = _feeds(spark, tables_dir)
-    load.stage_feed(wh, 0, "stage_events", "stg_events", load.feeds.parse_log_lines(log_lines),
-                    ["file_name", "line_no"], "append", None)
-    load.stage_feed(wh, 0, "stage_songs", "stg_songs", load.feeds.parse_song_files(song_files),
-                    ["file_name"], "append", None)
-    return load.counts_frame(spark, {t: wh.total(t) for t in schemas.STAGING})
+    load.stage_feed(wh, 0, "stage_events", feeds.parse_log_lines(log_lines))
+    load.stage_feed(wh, 0, "stage_songs", feeds.parse_song_files(song_files))
+    return staging_counts(wh.read("stg_events"), wh.read("stg_songs"))
 
 
 def nightly_star_load(
@@ -134,7 +137,7 @@ def rerun_load_after_stop(
         load.run_load(wh, log_lines, song_files, run=0, stop=stop)
     except load.LoadStopped:
         pass
-    resumed = warehouse.Warehouse(spark, wh.root)  # a new process reads the log
+    resumed = warehouse.Warehouse(spark, wh.root)  # a new process reads the markers
     result = load.run_load(resumed, log_lines, song_files, run=0)
     return load.counts_frame(spark, result["targets"])
 

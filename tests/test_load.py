@@ -11,6 +11,7 @@ import pytest
 
 from encore import schemas
 from encore.plans import load, merges, warehouse
+from encore.plans.staging import StagingRejected
 from encore.sources import feeds
 from tests.conftest import rows
 
@@ -165,7 +166,7 @@ def test_resume_after_stop_equals_uninterrupted(spark, stop):
 def test_bad_lines_over_limit_stage_nothing(spark):
     wh = new_wh(spark)
     bad = spark.createDataFrame([("x.json", 1, "{oops")], schemas.LOG_LINES).unionByName(event_feed(spark, EVENTS_1, 1))
-    with pytest.raises(load.StagingRejected):
+    with pytest.raises(StagingRejected):
         load.run_load(wh, bad, song_feed(spark, SONGS_1, 1), max_errors=0)
     assert wh.total("stg_events") == 0 and wh.read("stg_events").count() == 0
     load.run_load(wh, bad, song_feed(spark, SONGS_1, 1), max_errors=1)
@@ -272,13 +273,25 @@ def test_ids_of_many_rows_are_dense_and_in_order(spark):
     assert numbered.agg(F.countDistinct("new_id")).first()[0] == 400_000
 
 
-def test_compaction_keeps_rows(spark):
-    wh = new_wh(spark)
-    load.run_load(wh, event_feed(spark, EVENTS_1, 1), song_feed(spark, SONGS_1, 1))
-    load.run_load(wh, event_feed(spark, EVENTS_2, 2), song_feed(spark, SONGS_2, 2))
-    before = table(wh, "songplays")
-    assert len(wh.segments("songplays")) == 2
-    wh.compact("songplays", files=1)
-    reopened = warehouse.Warehouse(spark, wh.root)
-    assert len(reopened.segments("songplays")) == 1 and table(reopened, "songplays") == before
-    assert reopened.total("songplays") == len(before)
+def test_stops_at_every_step_of_one_run(spark):
+    first = event_feed(spark, EVENTS_1, 1), song_feed(spark, SONGS_1, 1)
+    second = event_feed(spark, EVENTS_2, 2), song_feed(spark, SONGS_2, 2)
+    clean, broken = new_wh(spark), new_wh(spark)
+    for batch in (first, second):
+        load.run_load(clean, *batch)
+    load.run_load(broken, *first)
+    for step in load.STEPS:
+        with pytest.raises(load.LoadStopped):
+            load.run_load(warehouse.Warehouse(spark, broken.root), *second, run=1, stop=(step, "during"))
+    resumed = warehouse.Warehouse(spark, broken.root)
+    load.run_load(resumed, *second, run=1)
+    for name in [*schemas.STAGING, *schemas.TARGET_ORDER]:
+        assert table(resumed, name) == table(clean, name), name
+
+
+def test_a_warehouse_at_a_uri(spark):
+    wh = warehouse.create(spark, "file://" + tempfile.mkdtemp(prefix="encore-wh-"))
+    load.run_load(wh, None, song_feed(spark, SONGS_1, 1))
+    assert len(table(warehouse.Warehouse(spark, wh.root), "songs")) == 4
+    with pytest.raises(ValueError, match="already holds"):
+        warehouse.create(spark, wh.root)

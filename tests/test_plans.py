@@ -14,7 +14,7 @@ def plan(df) -> str:
 
 
 def test_staging_is_one_jvm_projection(spark, sf001):
-    p = plan(staging.stage_activity_log(spark, sf001))
+    p = plan(staging.activity_rows(spark, sf001))
     assert "Python" not in p and "ArrowEval" not in p
     assert p.count("from_json") == 1
 
