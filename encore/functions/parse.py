@@ -2,9 +2,10 @@
 
 A record body is parsed once with ``from_json`` into string fields, one per
 expected key (keys match case-sensitively, missing keys give NULL, extra keys
-are ignored). Wrapping the body in ``[ ]`` and requiring an array of exactly
-one object rejects truncated text, scalars, arrays and trailing content, none
-of which the plain struct parse notices. Numeric fields are then cast with
+are ignored). The body is parsed inside a larger object, followed by an end
+mark that is only reached behind exactly one object. That rejects truncated
+text, scalars, arrays and trailing content, none of which the plain struct
+parse notices. Numeric fields are then cast with
 ``try_cast`` so a value that does not fit marks the record bad instead of
 failing the job.
 """
@@ -20,24 +21,16 @@ BAD_VALUE = "bad_value"
 LONG_GENDER = "long_gender"
 
 
-#: White space that JSON allows around a value.
-_SPACE = " \t\r\n"
-
-
 def raw_fields(body: Column, keys: list[str]) -> Column:
-    """Parse ``body`` into an array holding one struct of string fields."""
-    schema = T.ArrayType(T.StructType([T.StructField(k, T.StringType()) for k in keys]))
-    return F.from_json(F.concat(F.lit("["), body, F.lit("]")), schema, {"allowSingleQuotes": "false"})
+    """Parse ``body`` into ``record``, a struct of string fields, and ``end``, the mark behind it."""
+    record = T.StructType([T.StructField(k, T.StringType()) for k in keys])
+    schema = T.StructType([T.StructField("record", record), T.StructField("end", T.StringType())])
+    return F.from_json(F.concat(F.lit('{"record":'), body, F.lit(',"end":"."}')), schema, {"allowSingleQuotes": "false"})
 
 
-def is_one_object(parsed: Column, body: Column) -> Column:
+def is_one_object(parsed: Column) -> Column:
     """True when the body parsed as exactly one JSON object."""
-    return (
-        parsed.isNotNull()
-        & (F.size(parsed) == 1)
-        & F.get(parsed, 0).isNotNull()
-        & F.rtrim(body, F.lit(_SPACE)).endswith("}")
-    )
+    return F.coalesce(parsed["record"].isNotNull() & (parsed["end"] == "."), F.lit(False))
 
 
 def is_blank(body: Column) -> Column:

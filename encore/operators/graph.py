@@ -22,7 +22,7 @@ def pagerank(
     dst: str = "dst",
     weight: str = "weight",
     damping: float = 0.85,
-    tol: float = 1e-6,
+    tol: float = 1e-4,
     max_iter: int = 300,
     check_every: int = 5,
 ) -> DataFrame:
@@ -30,7 +30,8 @@ def pagerank(
 
     Iteration stops when the largest change of any rank per step, measured
     over ``check_every`` steps, is below ``tol`` times the smallest possible
-    rank ``(1 - damping) / n``, or at ``max_iter``.
+    rank ``(1 - damping) / n``. Ranks that still change more after ``max_iter``
+    steps are an error.
     """
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
@@ -82,4 +83,6 @@ def pagerank(
                 break
         if i % check_every == 0 or i == 1:
             prev = ranks
+    else:
+        raise RuntimeError(f"the ranks still change after {max_iter} steps")
     return ranks.select("node", F.col("rank").alias("pagerank"))

@@ -65,10 +65,3 @@ def null_counts(df: DataFrame, cols: Sequence[str], table: str) -> DataFrame:
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:
     """Bag union of frames with the same columns."""
     return reduce(DataFrame.unionByName, frames)
-
-
-def row_count(df: DataFrame, table: str) -> DataFrame:
-    """One row: table_name and row_count."""
-    return df.agg(F.count(F.lit(1)).cast("bigint").alias("row_count")).select(
-        F.lit(table).alias("table_name"), "row_count"
-    )

@@ -2,9 +2,9 @@
 
 songs and artists are bucketed on artist_id with one bucket count, so Spark
 joins them bucket by bucket without an exchange; time is bucketed and sorted
-on start_time for range scans and joins on the second; users is written as it
-comes and broadcast by readers when its measured size permits; songplays is
-spread evenly across files.
+on start_time for range scans and joins on the second; users and songplays are
+written as they come, by as many tasks as read them. Readers broadcast users
+when its measured size permits.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ LAYOUT = {
     "artists": ("bucket", "artist_id", False),
     "time": ("bucket", "start_time", True),
     "users": ("plain", None, False),
-    "songplays": ("even", None, False),
+    "songplays": ("plain", None, False),
 }
 
 
@@ -35,12 +35,9 @@ def write_layout(spark: SparkSession, frames: dict[str, DataFrame], root: str, b
             writer = df.repartition(buckets, key).write.bucketBy(buckets, key)
             if sort:
                 writer = writer.sortBy(key)
-        elif kind == "plain":
-            # No forced partition count: one task must never carry the whole
-            # table. Readers broadcast it when its measured size allows.
-            writer = df.write
         else:
-            writer = df.repartition(buckets).write
+            # No forced partition count: the number of files grows with the table.
+            writer = df.write
         writer.format("parquet").option("path", path).saveAsTable(name)
         names[table] = name
     return names

@@ -9,8 +9,6 @@ and which user rows will be overwritten.
 
 from __future__ import annotations
 
-import unicodedata
-
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -114,13 +112,8 @@ def late_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def _loose_key(titles: pd.Series) -> pd.Series:
-    """NFC form, edge white space removed, full Unicode lower-casing."""
-    return titles.map(lambda t: None if t is None else unicodedata.normalize("NFC", t).strip().lower())
-
-
 def loose_title(col):
-    """Column of loose title keys, computed in Arrow batches.
+    """Titles in NFC form, without white space at the edges, in lower case: computed in Arrow batches.
 
     The function is built in a closure so it is shipped to executors by value
     and needs nothing but the standard library there.
@@ -146,7 +139,7 @@ def unmatched_play_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
     titles = merged_songs(spark, tables_dir).select(F.col("title").alias("song_title")).where(
         F.col("song_title").isNotNull()
     ).distinct()
-    unmatched = plays.join(titles, "song_title", "left_anti").groupBy("song_title").agg(_count().alias("events"))
+    unmatched = plays.groupBy("song_title").agg(_count().alias("events")).join(titles, "song_title", "left_anti")
     loose_songs = titles.select(loose_title("song_title").alias("_k")).distinct().withColumn("_hit", F.lit(True))
     keyed = unmatched.withColumn("_k", loose_title("song_title"))
     return keyed.join(loose_songs, "_k", "left").select(
@@ -165,7 +158,6 @@ def title_fanout_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     matched = (
         activity_rows(spark, tables_dir)
         .where(F.col("song_title").isNotNull())
-        .join(shared.select(F.col("title").alias("song_title")), "song_title", "left_semi")
         .groupBy(F.col("song_title").alias("title"))
         .agg(_count().alias("matched_events"))
     )

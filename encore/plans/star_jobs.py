@@ -182,8 +182,8 @@ def write_star_with_layout(spark: SparkSession, tables_dir: str, buckets: int =
 
     songs and artists are bucketed by artist_id with the same bucket count, so
     joining them needs no exchange; time is bucketed and sorted by start_time;
-    songplays is spread evenly; users is written as it comes, and a reader
-    broadcasts it when its measured size allows. Each bucketed table is
+    songplays and users are written as they come, and a reader broadcasts users
+    when its measured size allows. Each bucketed table is
     first hash-partitioned on its bucket key so every bucket is written by one
     task as one file; choose ``buckets`` so that a bucket holds a few hundred
     megabytes.

@@ -54,8 +54,8 @@ def _parse(df: DataFrame, keys: list[tuple[str, str]], schema, gender_check: boo
     # filters beneath it, which would re-run the parser per reference.
     parsed_once = F.explode(F.array(parse.raw_fields(body, [k for k, _ in keys]))).alias("_raw")
     df = df.select(*df.columns, parsed_once)
-    parsed = F.get(F.col("_raw"), 0)
-    one_object = parse.is_one_object(F.col("_raw"), body)
+    parsed = F.col("_raw.record")
+    one_object = parse.is_one_object(F.col("_raw"))
     typed: list[Column] = []
     misfit = F.lit(False)
     for (key, column), field in zip(keys, schema.fields):

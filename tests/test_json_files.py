@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import os
 import tempfile
 
@@ -39,3 +40,21 @@ def test_song_files_round_trip(spark, sf001):
     prefix = "file:" + root + "/"
     got = sorted((f[len(prefix):], b) for f, b in rows(back))
     assert got == sorted(rows(songs))
+
+
+def test_lines_of_split_and_compressed_files_are_numbered(spark):
+    root = tempfile.mkdtemp(prefix="encore-json-")
+    lines = [f'{{"ts": {i}}}' + " " * (i % 90) for i in range(3000)]
+    lines[7] = ""
+    with open(f"{root}/day.log", "w", encoding="utf-8") as plain:
+        plain.write("\n".join(lines) + "\n")
+    with gzip.open(f"{root}/day.json.gz", "wt", encoding="utf-8") as packed:
+        packed.write("\r\n".join(lines))
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        read = json_files.read_log_files(spark, root)
+        found = sorted((r.file_name.rsplit("/", 1)[1], r.line_no, r.body) for r in read.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    assert found == [(name, i, line) for name in ("day.json.gz", "day.log") for i, line in enumerate(lines, 1)]

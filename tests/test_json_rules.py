@@ -16,11 +16,17 @@ from encore.functions.parse import is_one_object, raw_fields
         ("{'song_id': 'S1'}", False),
         ('{"song_id": "S1"', False),
         ('{"song_id": "S1"} {"song_id": "S2"}', False),
+        ('{"song_id": "S1"} ] junk }', False),
+        ('{"song_id": "S1"} } junk }', False),
+        ('{"song_id": "S1"}, {"song_id": "S2"}', False),
+        ('{}', True),
+        ("null", False),
         ('["S1"]', False),
+        ('[{"song_id": "S1"}]', False),
         ('"S1"', False),
     ],
 )
 def test_one_object(spark, body, good):
     row = spark.createDataFrame([(body,)], "body string")
     parsed = raw_fields(row.body, ["song_id"])
-    assert row.select(is_one_object(parsed, row.body).alias("good"), parsed[0]["song_id"].alias("id")).first().good is good
+    assert row.select(is_one_object(parsed).alias("good"), parsed["record"]["song_id"].alias("id")).first().good is good
