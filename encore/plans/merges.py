@@ -2,7 +2,7 @@
 
 Each function is pure: it takes the current table and the staging rows and
 returns the rows to append (insert-only tables) or the table's next state
-(users). Writing and committing is done by :mod:`encore.plans.warehouse`.
+(users). Writing is done by :mod:`encore.plans.load`.
 """
 
 from __future__ import annotations
