@@ -3,9 +3,11 @@
 A rule names a host, all its subdomains included, and the beginning of a path;
 the longest rule that fits a URL decides. Where none fits, the host decides.
 Trust starts at trusted hosts and follows links forward (a personalised
-PageRank); distrust starts at blocked hosts and follows links backward, to
-those who link to them. A host is also linked, both ways, with the site it is
-a subdomain of. Everything is joins and sums over a table of host links.
+PageRank); distrust starts at every known host of a blocked site, whatever its
+suffix and subdomain, and follows links backward, to those who link to them.
+Trust also passes both ways between a host and the site it is a subdomain of;
+distrust only passes down, as a site's other subdomains are not to blame for
+one. Everything is joins and sums over a table of host links.
 """
 
 from __future__ import annotations
@@ -27,12 +29,12 @@ class Rule(NamedTuple):
 
 
 RULES = (Rule("block", "net", "/"), Rule("allow", "example.net", "/en/"), Rule("block", "example.com", "/de/"), Rule("allow", "org", "/fr/"))
-#: Sites known for advertising, gambling, pharmacy spam and adult content.
-BLOCKED_SITES = ("ads-track.example.com", "adult-x.example.com", "casino-win.example.net", "cheap-pills.example.net", "free-bets.example.net", "spam-farm.example.org")
+#: Sites known for advertising, gambling, pharmacy spam and adult content, under any suffix.
+BLOCKED_SITES = ("ads-track", "adult-x", "casino-win", "cheap-pills", "free-bets", "spam-farm")
 TRUSTED_SITES = ("example.net", "org")
 
 DAMPING, STEPS = 0.85, 8
-#: A host is blocked if its distrust is over its trust and over so many times an even share.
+#: A host of no blocked site is blocked if its distrust is over its trust and over so many times an even share.
 LEAST_DISTRUST = 0.25
 
 _LINKED_HOST = r"""(?i)href\s*=\s*["']?(?:[a-z][a-z0-9+.-]*:)?//([^/?#"'<>\s]+)"""
@@ -57,6 +59,13 @@ def _parents(host: Column) -> Column:
     return F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
 
 
+def _label_runs(host: Column) -> Column:
+    """Every run of whole labels in the host: a.b has a, a.b and b."""
+    labels = F.split(host, r"[.:]")
+    run = lambda i: F.transform(F.sequence(F.lit(1), F.size(labels) - i + 1), lambda n: F.array_join(F.slice(labels, i, n), "."))
+    return F.array_distinct(F.flatten(F.transform(F.sequence(F.lit(1), F.size(labels)), run)))
+
+
 def _constants(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
     """A small table of constants that Spark makes by itself, without Python workers."""
     values = F.array(*(F.struct(*map(F.lit, row)) for row in rows)).cast(f"array<struct<{schema}>>")
@@ -64,10 +73,11 @@ def _constants(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame
 
 
 def host_links(pages: DataFrame, sites: tuple[str, ...]) -> DataFrame:
-    """Links between hosts with their weight: (src, dst, weight).
+    """Links between hosts with their weight: (src, dst, weight, down).
 
     Hyperlinks count once per page and target. A host and the nearest domain
-    above it that is a host itself, or one of `sites`, are linked both ways.
+    above it that is a host itself, or one of `sites`, are linked both ways;
+    `down` marks the link from the site to its subdomain.
     """
     spark = pages.sparkSession
     found = pages.select(url_host(F.col("url")).alias("src"), F.array_distinct(F.regexp_extract_all("html", F.lit(_LINKED_HOST), 1)).alias("to"))
@@ -77,14 +87,21 @@ def host_links(pages: DataFrame, sites: tuple[str, ...]) -> DataFrame:
     known = hosts.union(_constants(spark, [(x,) for x in sites], "host: string")).distinct()
     above = known.select(F.col("host").alias("src"), F.posexplode(_parents(F.col("host"))).alias("up", "host")).where("up > 0")
     above = above.join(known, "host").groupBy("src").agg(F.min_by("host", "up").alias("dst"))
-    above = above.select("src", "dst", F.lit(1.0).alias("weight"))
-    return links.union(above).union(above.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "weight"))
+    above = above.select("src", "dst", F.lit(1.0).alias("weight"), F.lit(False).alias("down"))
+    below = above.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "weight", F.lit(True).alias("down"))
+    return links.withColumn("down", F.lit(False)).union(above).union(below)
+
+
+def hosts_of_sites(hosts: DataFrame, sites: tuple[str, ...]) -> DataFrame:
+    """Those of `hosts` (host) in which one of `sites` stands as whole labels, once each."""
+    listed = _constants(hosts.sparkSession, [(x,) for x in sites], "site: string")
+    runs = hosts.distinct().select("host", F.explode(_label_runs(F.col("host"))).alias("site"))
+    return runs.join(F.broadcast(listed), "site").select("host").distinct()
 
 
-def spread(links: DataFrame, seeds: tuple[str, ...]) -> DataFrame:
-    """Personalised PageRank from `seeds` along (src, dst, weight): (host, score); hosts out of reach have no row."""
-    spark = links.sparkSession
-    start = _constants(spark, [(x, 1.0 / len(seeds)) for x in seeds], "host: string, score: double")
+def spread(links: DataFrame, seeds: DataFrame) -> DataFrame:
+    """Personalised PageRank from `seeds` (host) along (src, dst, weight): (host, score); hosts out of reach have no row."""
+    start = seeds.select("host", F.lit(1.0 / max(seeds.count(), 1)).alias("score"))
     out = links.groupBy("src").agg(F.sum("weight").alias("total"))
     shares = checkpointed(links.join(out, "src").groupBy("src", "dst").agg(F.sum(F.col("weight") / F.col("total")).alias("share")))
     scores = start
@@ -97,15 +114,17 @@ def spread(links: DataFrame, seeds: tuple[str, ...]) -> DataFrame:
 
 def judge_hosts(pages: DataFrame, trusted: tuple[str, ...] = TRUSTED_SITES, blocked: tuple[str, ...] = BLOCKED_SITES) -> DataFrame:
     """Return (host, trust, distrust, verdict) for every host of `pages` (url, html)."""
-    links = checkpointed(host_links(pages, trusted + blocked))
-    back = links.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "weight")
-    hosts = pages.select(url_host(F.col("url")).alias("host")).distinct()
-    trust = spread(links, trusted).withColumnRenamed("score", "trust")
-    distrust = spread(back, blocked).withColumnRenamed("score", "distrust")
-    hosts = checkpointed(hosts.join(trust, "host", "left").join(distrust, "host", "left").na.fill(0.0, ["trust", "distrust"]))
+    links = checkpointed(host_links(pages, trusted))
+    back = links.where("not down").select(F.col("dst").alias("src"), F.col("src").alias("dst"), "weight")
+    hosts = checkpointed(pages.select(url_host(F.col("url")).alias("host")).distinct())
+    listed = checkpointed(hosts_of_sites(hosts.union(links.select("dst")), blocked))
+    trust = spread(links, _constants(pages.sparkSession, [(x,) for x in trusted], "host: string")).withColumnRenamed("score", "trust")
+    distrust = spread(back, listed).withColumnRenamed("score", "distrust")
+    hosts = hosts.join(trust, "host", "left").join(distrust, "host", "left").join(listed.withColumn("listed", F.lit(True)), "host", "left")
+    hosts = checkpointed(hosts.na.fill(0.0, ["trust", "distrust"]).na.fill(False, ["listed"]))
     even = hosts.agg(F.lit(LEAST_DISTRUST) / F.greatest(F.count("*"), F.lit(1))).scalar()
-    bad = (F.col("distrust") > F.col("trust")) & (F.col("distrust") > even)
-    return hosts.withColumn("verdict", F.when(bad, "block").otherwise("allow"))
+    bad = F.col("listed") | (F.col("distrust") > F.col("trust")) & (F.col("distrust") > even)
+    return hosts.withColumn("verdict", F.when(bad, "block").otherwise("allow")).drop("listed")
 
 
 def filter_urls(pages: DataFrame, rules: tuple[Rule, ...] = RULES, trusted: tuple[str, ...] = TRUSTED_SITES, blocked: tuple[str, ...] = BLOCKED_SITES) -> DataFrame:

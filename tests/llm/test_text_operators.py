@@ -199,6 +199,16 @@ def test_url_filter(spark):
     }
 
 
+def test_blocked_sites_under_any_suffix(spark):
+    from encore.llm.url_filter import filter_urls
+
+    bad = ["casino-win.shop", "www.casino-win.co.uk", "free-bets.example.com:8080", "m.cheap-pills.example.org", "spam-farm.example.org", "ads-track.example.org", "x.adult-x.example.org"]
+    good = ["calm.example.org", "not-casino-win.example.com", "casino-winner.shop", "example.org"]
+    rows = [(i, f"https://{host}/a", "") for i, host in enumerate(bad + good)]
+    got = {r.host: r.verdict for r in filter_urls(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == dict.fromkeys(bad, "block") | dict.fromkeys(good, "allow")
+
+
 def test_licenses(spark, empty):
     from encore.llm.licenses import NOTICES, find_licenses
 
