@@ -24,8 +24,6 @@ from encore.session import checkpointed, table_path
 
 #: A line of at least so many words is wrapped, and no wrapped line is longer.
 WRAP_WORDS = 12
-#: Repeated stretches of fewer words, such as closing brackets or headings, stay.
-LEAST_WORDS = 16
 WINDOW = 3
 
 
@@ -101,8 +99,6 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 gone[np.array(repeats) + k] = True
             gone = gone[: len(lines)]
             lengths = np.diff(np.append(lines, words.bounds[i + 1]))
-            stretch = np.cumsum(np.diff(gone, prepend=False) != 0)
-            gone &= np.bincount(stretch, lengths)[stretch] >= LEAST_WORDS
             at = np.append(words.starts[lines] - words.offsets[i], len(raw))
             parts = [raw[: at[0]]]
             for k in range(len(lines)):

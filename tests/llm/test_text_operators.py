@@ -183,6 +183,15 @@ def test_repeated_lines(spark, docs, empty):
     assert without_repeated_lines(empty).count() == 0
 
 
+def test_short_repeated_lines(spark):
+    from encore.llm.repeated_lines import without_repeated_lines
+
+    menu = "Home\nAbout us\nContact\n"
+    rows = [(1, f"{menu}first page"), (2, f"{menu}second page"), (3, f"third page\n{menu}"), (4, f"{menu}{menu}")]
+    got = {r.doc_id: (r.text, r.removed_words) for r in without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {1: (rows[0][1], 0), 2: ("second page", 4), 3: ("third page\n", 4), 4: ("", 8)}
+
+
 def test_url_filter(spark):
     from encore.llm.url_filter import filter_urls
 
