@@ -228,6 +228,22 @@ def test_licenses(spark, empty):
     assert find_licenses(empty).count() == 0
 
 
+def test_license_headers(spark):
+    from encore.llm.licenses import NOTICES, find_licenses
+
+    gnu = "# This program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU {} as published by\n# the Free Software Foundation, either version {} of the License, or\n# (at your option) any later version.\n"
+    rows = [
+        ("GPL-2.0", gnu.format("General Public License", "2")), ("GPL-3.0", gnu.format("General Public License", "3")), ("LGPL-2.1", gnu.format("Lesser General Public License", "2.1")),
+        ("LGPL-3.0", gnu.format("Lesser General Public License", "3")), ("AGPL-3.0", gnu.format("Affero General Public License", "3")),
+        ("ISC", "Permission to use, copy, modify, and distribute this software for any\npurpose with or without fee is hereby granted, provided that the above\ncopyright notice and this permission notice appear in all copies."),
+        ("Unlicense", "This is free and unencumbered software released into the public domain."), ("CC0-1.0", "Creative Commons Legal Code\n\nCC0 1.0 Universal"),
+    ]
+    rows += [(name, text) for name, texts in NOTICES.items() for text in texts]
+    table = spark.createDataFrame([(i, f"{'import os ' * (i % 40)}\n{text}\nimport sys", name) for i, (name, text) in enumerate(rows)], "doc_id long, text string, name string")
+    got = {r.doc_id: {x.license for x in r.found} for r in find_licenses(table).collect()}
+    assert [got[i] for i in range(len(rows))] == [{name} for name, _ in rows]
+
+
 def test_language(spark, sf01, empty):
     from pyspark.sql import functions as F
 
