@@ -176,13 +176,18 @@ def new_songplays(
     artists: DataFrame,
     start_id: int | None = None,
 ) -> DataFrame:
-    """Plays to append, numbered on from the table's greatest songplay_id.
+    """Plays to append, numbered on from the table's greatest songplay_id."""
+    return appended_plays(songplays, play_candidates(stg_events, songs, artists), start_id)
+
+
+def appended_plays(songplays: DataFrame, candidates: DataFrame, start_id: int | None = None) -> DataFrame:
+    """The candidates that are not loaded yet, as numbered plays.
 
     The candidates are fixed in a reliable checkpoint; the loaded plays are
     then pruned to the candidates' days before the anti join, so a load reads
     the keys of a few days of the fact table, not all of it.
     """
-    candidates = checkpointed(play_candidates(stg_events, songs, artists))
+    candidates = checkpointed(candidates)
     fresh = unloaded_plays(candidates, songplays, prune=True)
     fresh = quality.enforce_not_null(fresh, ["start_time", "user_id", "session_id"], "songplays")
     if start_id is None:

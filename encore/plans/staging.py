@@ -8,6 +8,8 @@ scratch location and return what was written.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -15,6 +17,7 @@ from pyspark.sql.types import StructType
 from encore import schemas
 from encore.session import checkpointed, scratch_path
 from encore.sources import feeds, tables
+from encore.sources.json_paths import parse_json_paths, with_scale
 
 
 class StagingRejected(RuntimeError):
@@ -61,6 +64,34 @@ def stage_song_metadata(spark: SparkSession, tables_dir: str, max_errors: int |
     return _staged(feeds.parse_song_files(tables.song_files(spark, tables_dir)), schemas.STG_SONGS, max_errors)
 
 
+def stage_by_json_paths(
+    records: DataFrame, paths: Sequence[str], schema: StructType, table: str, numeric_scale: int = 0, max_errors: int | None = None
+) -> DataFrame:
+    """Append nested JSON records to the staging table in the folder `table`, and return all that it holds.
+
+    `records` has file_name and body. The i-th path fills the i-th column of
+    `schema`, whose decimals keep `numeric_scale` places. Good and bad records
+    are told apart as in the other staging jobs and written at once; the bad ones
+    stay in the folder with their body and reason, see `quarantined_records`.
+    With more than `max_errors` of them the call fails and stages nothing.
+    """
+    spark, schema = records.sparkSession, with_scale(schema, numeric_scale)
+    parsed = parse_json_paths(records, paths, schema).where(F.col(feeds.STATUS) != feeds.BLANK)
+    rejected = F.col(feeds.STATUS) != feeds.OK
+    if max_errors is not None and (bad := parsed.where(rejected).count()) > max_errors:
+        raise StagingRejected(f"{bad} bad records, more than max_errors={max_errors}")
+    columns = [F.when(rejected, F.col(c)).alias(f"_{c}") for c in ("file_name", "body")]
+    parsed.select(*columns, *schema.fieldNames(), feeds.STATUS).write.mode("append").partitionBy(feeds.STATUS).parquet(table)
+    staged = spark.read.schema(StructType([*schema.fields]).add(feeds.STATUS, "string")).parquet(table)
+    return staged.where(~rejected).drop(feeds.STATUS)
+
+
+def quarantined_records(spark: SparkSession, table: str) -> DataFrame:
+    """The records that `stage_by_json_paths` has set aside in the folder `table`: file_name, reason and body."""
+    rows = spark.read.schema(f"_file_name string, _body string, {feeds.STATUS} string").parquet(table).where(F.col(feeds.STATUS) != feeds.OK)
+    return rows.select(F.col("_file_name").alias("file_name"), F.col(feeds.STATUS).alias("reason"), F.col("_body").alias("body"))
+
+
 def activity_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The staging rows of the activity feed, for jobs that go on from them without writing them."""
     return feeds.staged_events(tables.log_lines(spark, tables_dir))

@@ -153,6 +153,19 @@ def replay_load_no_change(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load.changes(wh, first, second, list(schemas.STAGING) + schemas.TARGET_ORDER)
 
 
+def recover_late_song_plays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the activity feed on one night and the song feed on the next; return the plays that the second night appends.
+
+    They are earlier events whose song, or its artist, had no metadata before.
+    """
+    wh = fresh_warehouse(spark, tables_dir)
+    log_lines, song_files = _feeds(spark, tables_dir)
+    load.run_load(wh, log_lines, None, steps=["stage_events", "songplays"])
+    load.run_load(wh, None, song_files, steps=["stage_songs", "songs", "artists", "songplays"])
+    recovered = warehouse.Change(*wh.steps[-1]["changes"]["songplays"])
+    return wh.read("songplays", recovered.folders).drop("songplay_id")
+
+
 def daily_incremental_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the activity feed one day's files at a time, in date order.
 
@@ -269,3 +282,15 @@ UNION ALL SELECT 'time', COUNT(*) FROM ({MERGE_TIME_SQL})
 UNION ALL SELECT 'songplays', COUNT(*) FROM ({MERGE_SONGPLAYS_SQL})
 """
 RERUN_LOAD_AFTER_STOP_SQL = NIGHTLY_STAR_LOAD_SQL
+
+_CANDIDATES = f"""SELECT {_START_TIME_SQL.replace("CAST(ts AS BIGINT)", "CAST(e.ts AS BIGINT)")} AS start_time,
+       CAST(e.userid AS BIGINT) AS user_id, e.level, s.song_id, a.artist_id,
+       CAST(e.sessionid AS VARCHAR) AS session_id, e.location, e.useragent AS user_agent
+FROM events e JOIN {{0}} s ON e.song_title = s.title JOIN {{1}} a ON s.artist_id = a.artist_id"""
+RECOVER_LATE_SONG_PLAYS_SQL = f"""
+WITH events AS MATERIALIZED ({STAGED_EVENTS_SQL}), songs AS ({MERGE_SONGS_SQL}), artists AS ({MERGE_ARTISTS_SQL}),
+first_night AS ({_CANDIDATES.format("song_dim", "artist_dim")}),
+loaded AS (SELECT user_id, song_id, start_time FROM songplay_fact UNION ALL SELECT user_id, song_id, start_time FROM first_night)
+SELECT * FROM ({_CANDIDATES.format("songs", "artists")}) c WHERE NOT EXISTS (
+  SELECT 1 FROM loaded l WHERE l.user_id = c.user_id AND l.song_id = c.song_id AND l.start_time = c.start_time)
+"""
