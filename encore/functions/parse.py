@@ -28,6 +28,18 @@ def raw_fields(body: Column, keys: list[str]) -> Column:
     return F.from_json(F.concat(F.lit('{"record":'), body, F.lit(',"end":"."}')), schema, {"allowSingleQuotes": "false"})
 
 
+def as_written(body: Column, key: str, raw: Column) -> Column:
+    """A string field with the digits of the body, where the parser has rewritten a number.
+
+    That happens to numbers with a fraction or an exponent: ``1541106106796.0``
+    is parsed to ``1.541106106796E12``. The number behind ``key`` that has the
+    parsed value is then taken from the text.
+    """
+    numbers = F.regexp_extract_all(body, F.lit(f'"{key}"\\s*:\\s*(-?[0-9][-+.eE0-9]*)'), F.lit(1))
+    same = F.filter(numbers, lambda x: x.try_cast("double") == raw.try_cast("double"))
+    return F.when(raw.rlike("^-?[0-9]+[.eE]"), F.coalesce(F.try_element_at(same, F.lit(-1)), raw)).otherwise(raw)
+
+
 def is_one_object(parsed: Column) -> Column:
     """True when the body parsed as exactly one JSON object."""
     return F.coalesce(parsed["record"].isNotNull() & (parsed["end"] == "."), F.lit(False))

@@ -59,7 +59,8 @@ def _parse(df: DataFrame, keys: list[tuple[str, str]], schema, gender_check: boo
     typed: list[Column] = []
     misfit = F.lit(False)
     for (key, column), field in zip(keys, schema.fields):
-        value, bad = parse.typed_value(parsed.getField(key), field.dataType)
+        raw = parsed.getField(key)
+        value, bad = parse.typed_value(parse.as_written(body, key, raw) if column == "ts" else raw, field.dataType)
         typed.append(value.alias(column))
         misfit = misfit | bad
     gender_bad = F.length(parsed.getField("gender")) > 1 if gender_check else F.lit(False)

@@ -80,6 +80,7 @@ def test_golden_two_batches_append(spark):
     wh = new_wh(spark)
     load.run_load(wh, event_feed(spark, EVENTS_1, 1), song_feed(spark, SONGS_1, 1))
     assert wh.total("stg_songs") == 5 and wh.total("stg_events") == 5
+    assert (0, "stg_events", 5) in rows(load.staging_report(wh)) and (0, "quarantine_songs", 0) in rows(load.staging_report(wh))
     assert len(table(wh, "songs")) == 4
     assert sorted(r[0] for r in table(wh, "artists")) == ["A1", "A1", "A2", "A3"]
     assert [(r[0], r[2], r[4]) for r in table(wh, "users")] == [(1, "Roe", "free"), (1, "Roe", "paid"), (2, "Poe", "paid")]

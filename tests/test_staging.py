@@ -158,3 +158,17 @@ def test_staging_counts_law(spark, sf001):
         staging.stage_activity_log(spark, sf001), staging.stage_song_metadata(spark, sf001)).collect()}
     assert counts == {"stg_events": staging.stage_activity_log(spark, sf001).count(),
                       "stg_songs": staging.stage_song_metadata(spark, sf001).count()}
+
+
+def test_event_times_keep_their_digits(spark):
+    # Made-up bodies: a time as a number with a fraction or an exponent, as text, and beside a nested one.
+    bodies = {
+        '{"ts":1541106106796}': "1541106106796",
+        '{"ts":1541106106796.0}': "1541106106796.0",
+        '{"ts" : 1.541106106796e12,"x":{"ts":7.5}}': "1.541106106796e12",
+        '{"x":{"ts":7.50},"ts":"1541106106796.50"}': "1541106106796.50",
+        '{"ts":null}': None,
+        '{"ts":"5.0E1"}': "5.0E1",
+    }
+    lines = spark.createDataFrame([("f", i, b) for i, b in enumerate(bodies)], "file_name string, line_no int, body string")
+    assert {r.body: r.ts for r in feeds.parse_log_lines(lines).collect()} == bodies
