@@ -11,14 +11,17 @@ stands.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from encore.llm.joins import join_facts, map_batches
+from encore.llm.cells import frequent_cells, is_frequent
+from encore.llm.joins import map_batches
 from encore.llm.words import Words, mix, slices, split_words
 from encore.session import checkpointed, table_path
 
@@ -74,20 +77,27 @@ def _windows(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return out[keep], text[: 1 - WINDOW][keep], number[: 1 - WINDOW][keep]
 
 
-def _hash_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    for batch in slices(batches):
+        yield _windows(split_words(batch["text"]))[0]
+
+
+def _candidates(batches: Iterator[pa.RecordBatch], repeated) -> Iterator[pa.RecordBatch]:
+    """The windows that may occur more than once."""
     for batch in slices(batches):
         hashes, text, line = _windows(split_words(batch["text"]))
-        yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), batch["doc_id"].take(pa.array(text)), pa.array(line.astype(np.int32))], ["hash", "doc_id", "line"])
+        kept = is_frequent(repeated.value, hashes)
+        yield pa.RecordBatch.from_arrays([pa.array(hashes[kept].view(np.int64)), batch["doc_id"].take(pa.array(text[kept])), pa.array(line[kept].astype(np.int32))], ["hash", "doc_id", "line"])
 
 
-def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Drop the lines covered by windows that begin at `repeats`, each with the space up to the next line."""
+def _cut(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
+    """Drop the lines covered by windows that begin at the lines in `column`, each with the space up to the next line."""
     for batch in slices(batches):
         words = split_words(batch["text"])
         begins, fresh = split_lines(words)
         first = np.searchsorted(begins, words.bounds)
         texts, removed = [], []
-        for i, repeats in enumerate(batch["_repeats"].to_pylist()):
+        for i, repeats in enumerate(batch[column].to_pylist()):
             raw = words.data[words.offsets[i] : words.offsets[i + 1]].tobytes()
             if not repeats:
                 texts.append(batch["text"][i].as_py())
@@ -106,20 +116,33 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 parts.append(piece if not gone[k] else b"\n" if b"\n" in piece and not new[k] and not gone[k - 1] else b"")
             texts.append(b"".join(parts).decode())
             removed.append(int(lengths[gone].sum()))
-        others = {c: batch[c] for c in batch.schema.names if c != "_repeats"}
+        others = {c: batch[c] for c in batch.schema.names if c != column}
         columns = others | {"text": pa.array(texts, pa.string()), "removed_words": pa.array(removed, pa.int64())}
         yield pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
 
 
 def repeated_windows(docs: DataFrame) -> DataFrame:
-    """Return (doc_id, repeats): the lines where a window begins that occurred before, for documents with any."""
-    windows = map_batches(docs.select("doc_id", "text"), _hash_windows, "hash long, doc_id long, line int")
+    """Return (doc_id, repeats): the lines where a window begins that occurred before, for documents with any.
+
+    A first pass over the texts finds the windows that may be repeated, and only those are compared.
+    """
+    texts = docs.select("doc_id", "text").where("doc_id is not null")
+    repeated = docs.sparkSession.sparkContext.broadcast(frequent_cells(texts, _hashes, 2))
+    windows = checkpointed(map_batches(texts, partial(_candidates, repeated=repeated), "hash long, doc_id long, line int"))
     first = windows.groupBy("hash").agg(F.count("*").alias("times"), F.min(F.struct("doc_id", "line")).alias("first"))
-    first = checkpointed(first.where("times > 1").select("hash", "first"))
-    later = windows.join(first, "hash").where(F.struct("doc_id", "line") != F.col("first"))
+    later = windows.join(first.where("times > 1").select("hash", "first"), "hash").where(F.struct("doc_id", "line") != F.col("first"))
     return later.groupBy("doc_id").agg(F.collect_list("line").alias("repeats"))
 
 
+def _ids(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    for batch in batches:
+        yield _id_keys(batch["doc_id"].to_numpy(zero_copy_only=False))
+
+
+def _id_keys(ids: np.ndarray) -> np.ndarray:
+    return mix(ids.astype(np.int64).view(np.uint64) + np.uint64(0x9E3779B97F4A7C15))
+
+
 def without_repeated_lines(docs: DataFrame) -> DataFrame:
     """Remove repeated lines from every text, and add how many words that removed as `removed_words`.
 
@@ -128,12 +151,24 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
     runs of non-blank characters compared without regard to A-Z or a-z; lines
     without words are not counted. Texts without repeated windows, null and
     empty ones included, come back exactly as they were. A text that repeats
-    earlier text as a whole comes back without words.
+    earlier text as a whole comes back without words. A text without doc_id is
+    left alone and makes no other a repeat, and an empty table gives an empty one.
     """
     docs = docs.drop("removed_words")
-    repeats = repeated_windows(docs).withColumnRenamed("repeats", "_repeats")
-    marked = join_facts(docs, repeats, "left", "size(_repeats)")
-    return map_batches(marked, _cut, StructType([*docs.schema.fields]).add("removed_words", "long")).select(*docs.columns, "removed_words")
+    column = "_" + max(docs.columns, key=len)
+    repeats = checkpointed(repeated_windows(docs).withColumnRenamed("repeats", column))
+    known = docs.sparkSession.sparkContext.broadcast(frequent_cells(repeats.select("doc_id").where("doc_id is not null"), _ids, 1))
+
+    @F.pandas_udf("boolean")
+    def repeats_text(ids: pd.Series) -> pd.Series:
+        return pd.Series(is_frequent(known.value, _id_keys(ids.to_numpy())))
+
+    repeated = repeats_text(F.coalesce("doc_id", F.lit(0).cast("long")))
+    # Only texts with repeats are shuffled to their lines, and so at every size; the others stay where they are.
+    touched = docs.where(repeated).join(repeats.hint("merge"), "doc_id", "left")
+    cut = map_batches(touched, partial(_cut, column=column), StructType([*docs.schema.fields]).add("removed_words", "long"))
+    others = docs.where(~repeated).withColumn("removed_words", F.lit(0).cast("long"))
+    return others.unionByName(cut.select(*docs.columns, "removed_words"))
 
 
 def unrepeated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
