@@ -5,16 +5,17 @@ piece of text ends. Only these windows are counted; the counts of all shorter
 phrases are sums over them, which one ROLLUP forms prefix by prefix.
 
 Most windows of a text are seen once or twice and hold no phrase that is
-frequent enough. A first pass counts neighbouring words in a fixed number of
-cells, and a window is padded from the first pair on whose cell stays below the
-threshold. Pairs can share a cell, so that keeps some needless words but never
-loses a frequent phrase.
+frequent enough. Earlier passes count single words, then pairs of frequent
+words, and so on, in a fixed number of cells. A window is padded from where its
+cell stays below the threshold. Phrases can share a
+cell, so that keeps some needless words but never loses a frequent phrase.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -23,101 +24,67 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from encore.llm.cells import CELLS, frequent_cells, is_frequent
 from encore.llm.joins import map_batches
 from encore.llm.words import NOT_BLANK, Words, gather, hash_spans, mix, slices, split_words, text_bytes
 from encore.session import checkpointed, table_path
 
-#: Cells that count pairs of words, a power of two: one bit each is sent to every executor, 32 MB in all.
-CELLS = 1 << 28
-#: Cells that are counted together; a place among them fits 16 bits.
-_GROUP = 1 << 16
-#: Pairs that a task collects before it passes them on.
-_COLLECTED = 1 << 22
-
 _BREAKS = np.zeros(256, bool)
 _BREAKS[[*b".,;:!?", *range(0x0A, 0x0E)]] = True
 _WORD = NOT_BLANK & ~_BREAKS
 
 
-def _words(batch: pa.RecordBatch) -> tuple[Words, np.ndarray, np.ndarray]:
-    """The words of all texts, the cell of each with the next one, and whether that stands in the same piece."""
+class _Phrases(NamedTuple):
+    """The words of a slice and, by number of words from 0 on, the keys of the phrases that begin at them and which are frequent."""
+
+    words: Words
+    keys: list[np.ndarray]
+    frequent: list[np.ndarray]
+
+
+def _phrases(batch: pa.RecordBatch, bits: np.ndarray, longest: int, known: int) -> _Phrases:
+    """Phrases of up to `longest` words whose parts are frequent by the cells, as are those of up to `known` words themselves."""
     words = split_words(batch["text"], _WORD)
-    piece = np.concatenate([[0], np.cumsum(_BREAKS[words.data])])[words.starts]
-    text = words.text_of_word()
-    together = np.zeros(len(text), bool)
-    together[:-1] = (piece[1:] == piece[:-1]) & (text[1:] == text[:-1])
-    data, offsets = text_bytes(batch["lang"])
-    pair = words.hashes * np.uint64(0x9E3779B97F4A7C15) + np.append(words.hashes[1:], np.uint64(0))[: len(text)]
-    return words, mix(pair + hash_spans(data, offsets[:-1], offsets[1:])[text]), together
-
-
-def _count_pairs(batches: Iterator[pa.RecordBatch], least: int, cells: int) -> Iterator[pa.RecordBatch]:
-    def rows(found: list[np.ndarray]) -> pa.RecordBatch:
-        cell = np.sort(np.concatenate(found))
-        # More than `least` of a cell say no more than `least` do.
-        cell = cell[np.append(np.ones(min(least, len(cell)), bool), cell[least:] != cell[:-least])]
-        group, first = np.unique(cell // _GROUP, return_index=True)
-        places = (cell % _GROUP).astype("<u2")
-        offsets = pa.py_buffer((np.append(first, len(cell)) * 2).astype(np.int32))
-        return pa.RecordBatch.from_arrays([pa.array(group, pa.int32()), pa.Array.from_buffers(pa.binary(), len(group), [None, offsets, pa.py_buffer(places)])], ["group", "places"])
-
-    found, size = [], 0
+    piece, text = np.concatenate([[0], np.cumsum(_BREAKS[words.data])])[words.starts], words.text_of_word()
+    together = np.append((piece[1:] == piece[:-1]) & (text[1:] == text[:-1]), False)[: len(text)]
+    later = lambda x, by: np.append(x[by:], np.zeros(min(by, len(x)), x.dtype))
+    names, offsets = text_bytes(batch["lang"])
+    # Scrambled once more, as the language's name can be a word too.
+    language = mix(hash_spans(names, offsets[:-1], offsets[1:]))[text]
+    keys, frequent = [language], [np.ones(len(text), bool)]
+    for size in range(1, longest + 1):
+        keys.append(mix(keys[-1] * np.uint64(0x9E3779B97F4A7C15) + later(words.hashes, size - 1)))
+        found = frequent[-1] & later(frequent[-1], 1) & together if size > 1 else frequent[0]
+        if size <= known:
+            found = found & is_frequent(bits, keys[-1])
+        frequent.append(found)
+    return _Phrases(words, keys, frequent)
+
+
+def _keys(batches: Iterator[pa.RecordBatch], frequent, size: int) -> Iterator[np.ndarray]:
+    """The keys of all phrases of `size` words whose parts are frequent."""
     for batch in slices(batches):
-        _, pairs, together = _words(batch)
-        found.append((pairs[together] & np.uint64(cells - 1)).astype(np.int64))
-        size += len(found[-1])
-        if size >= _COLLECTED:
-            yield rows(found)
-            found, size = [], 0
-    if size:
-        yield rows(found)
-
-
-def _frequent_cells(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
-    """Sum the pairs of each cell; the rows come sorted by group, so one group's counts are held at a time."""
-    current, counts = None, None
-    row = lambda: pa.RecordBatch.from_pydict({"group": pa.array([current], pa.int32()), "frequent": [np.packbits(counts >= least).tobytes()]})
-    for batch in batches:
-        groups = batch["group"].to_numpy()
-        places = batch["places"].to_pylist()
-        edges = [0, *(np.flatnonzero(np.diff(groups)) + 1).tolist(), len(groups)]
-        for a, b in zip(edges[:-1], edges[1:], strict=True):
-            if a < b:
-                if groups[a] != current:
-                    if current is not None:
-                        yield row()
-                    current, counts = int(groups[a]), np.zeros(_GROUP, np.int64)
-                counts += np.bincount(np.frombuffer(b"".join(places[a:b]), "<u2"), minlength=_GROUP)
-    if current is not None:
-        yield row()
+        phrases = _phrases(batch, frequent.value, size, size - 1)
+        yield phrases.keys[-1][phrases.frequent[-1]]
 
 
 def _windows(batches: Iterator[pa.RecordBatch], frequent, longest: int) -> Iterator[pa.RecordBatch]:
     """The distinct windows of each slice with their counts; null words are padding."""
-    bits = frequent.value
     for batch in slices(batches):
-        words, pairs, goes_on = _words(batch)
-        cell = (pairs & np.uint64(len(bits) * 8 - 1)).astype(np.int64)
-        goes_on &= (bits[cell >> 3] >> (7 - (cell & 7)).astype(np.uint8)) & 1 == 1
-        codes, keys = pd.factorize(words.hashes)
+        words, keys, found = _phrases(batch, frequent.value, longest, longest)
+        codes, distinct = pd.factorize(words.hashes)
         first = np.flatnonzero(np.diff(np.maximum.accumulate(codes), prepend=-1))
         lengths = (words.ends - words.starts)[first]
         offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
-        spelled = pa.Array.from_buffers(pa.string(), len(keys), [None, pa.py_buffer(offsets), pa.py_buffer(words.data[gather(words.starts[first], lengths)])])
+        spelled = pa.Array.from_buffers(pa.string(), len(distinct), [None, pa.py_buffer(offsets), pa.py_buffer(words.data[gather(words.starts[first], lengths)])])
         spelled = pc.ascii_lower(spelled)
-        language, languages = pd.factorize(batch["lang"].to_pandas(), use_na_sentinel=False)
-        language = language[words.text_of_word()]
-        columns, inside, n = [codes], np.ones(len(codes), bool), len(codes)
-        key = mix(words.hashes + language.astype(np.uint64))
-        for k in range(1, min(longest, n)):
-            inside = inside & np.append(goes_on[k - 1 :], np.zeros(k - 1, bool))
-            columns.append(np.where(inside, np.append(codes[k:], np.zeros(k, np.int64)), -1))
-            key = mix(key * np.uint64(0x9E3779B97F4A7C15) + np.where(inside, np.append(words.hashes[k:], np.zeros(k, np.uint64)), np.uint64(0)))
-        _, at, counts = np.unique(key, return_index=True, return_counts=True)
-        columns += [np.full(n, -1)] * (longest - len(columns))
-        taken = [spelled.take(pa.array(c[at], mask=c[at] < 0)) for c in columns]
+        # A window is as long as the longest frequent phrase that begins with it.
+        size = np.sum(found[1:], axis=0)
+        _, at, counts = np.unique(np.choose(size, keys), return_index=True, return_counts=True)
+        columns = [np.where(size[at] > k, codes[np.minimum(at + k, len(codes) - 1)], -1) for k in range(longest)] if len(codes) else [codes] * longest
+        taken = [spelled.take(pa.array(c, mask=c < 0)) for c in columns]
         yield pa.RecordBatch.from_arrays(
-            [pa.array(languages, pa.string(), from_pandas=True).take(pa.array(language[at])), *taken, pa.array(counts, pa.int64())],
+            [batch["lang"].take(pa.array(words.text_of_word()[at])), *taken, pa.array(counts, pa.int64())],
             ["lang", *(f"w{k}" for k in range(1, longest + 1)), "n"],
         )
 
@@ -132,16 +99,17 @@ def phrase_counts(docs: DataFrame, least: int = 30, longest: int = 4, cells: int
     """
     spark = docs.sparkSession
     texts = docs.select("text", F.coalesce("lang", F.lit("und")).alias("lang"))
-    pairs = map_batches(texts, partial(_count_pairs, least=least, cells=cells), "group int, places binary")
-    sums = map_batches(pairs.repartition("group").sortWithinPartitions("group"), partial(_frequent_cells, least=least), "group int, frequent binary")
-    frequent = np.zeros((max(cells // _GROUP, 1), _GROUP // 8), np.uint8)
-    for group, found in sums.collect():
-        frequent[group] = np.frombuffer(found, np.uint8)
+    frequent = np.zeros(cells // 8, np.uint8)
+    for size in range(1, longest + 1):
+        sent = spark.sparkContext.broadcast(frequent)
+        frequent = frequent | frequent_cells(texts, partial(_keys, frequent=sent, size=size), least, cells)
+        sent.destroy()
     names = [f"w{k}" for k in range(1, longest + 1)]
-    sent = spark.sparkContext.broadcast(frequent.reshape(-1))
+    sent = spark.sparkContext.broadcast(frequent)
     windows = map_batches(texts, partial(_windows, frequent=sent, longest=longest), f"lang string, {', '.join(f'{c} string' for c in names)}, n long")
     # The grouping id has one bit for each column that was summed over, the last column's lowest.
-    summed = windows.rollup("lang", *names).agg(F.sum("n").alias("n"), F.grouping_id().alias("summed"))
+    counted = windows.groupBy("lang", *names).agg(F.sum("n").alias("n"))
+    summed = counted.rollup("lang", *names).agg(F.sum("n").alias("n"), F.grouping_id().alias("summed"))
     size = F.lit(longest) - F.length(F.regexp_replace(F.bin("summed"), "0", ""))
     whole = F.expr(f"element_at(array('', {', '.join(names)}), cast(size + 1 as int))").isNotNull()
     return (

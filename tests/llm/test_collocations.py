@@ -36,7 +36,7 @@ def scored(rows, least):
 
 def test_collocations(spark):
     rng = random.Random(5)
-    vocabulary = ["the", "The", "of", "new", "york", "São", "Paulo", "ÉCOLE", "a", "b.c", "\x00", "x" * 300]
+    vocabulary = ["the", "The", "of", "new", "york", "São", "Paulo", "ÉCOLE", "a", "b.c", "\x00", "x" * 300, "en", "fr"]
     rows = [("".join(rng.choice(vocabulary) + rng.choice([" ", " ", " ", "\t", ", ", "\n", "  "]) for _ in range(rng.randint(0, 60))), rng.choice(["en", "fr", None, "und"])) for _ in range(300)]
     rows += [(None, "en"), ("", "en"), (" , ", "de"), ("one", "de"), ("new york " * 20_000, "en"), ("only once here", "es")]
     docs = spark.createDataFrame([(*r, "clash", "clash") for r in rows], "text string, lang string, phrase string, n string").repartition(5)
