@@ -90,7 +90,7 @@ def _candidates(batches: Iterator[pa.RecordBatch], repeated) -> Iterator[pa.Reco
         yield pa.RecordBatch.from_arrays([pa.array(hashes[kept].view(np.int64)), batch["doc_id"].take(pa.array(text[kept])), pa.array(line[kept].astype(np.int32))], ["hash", "doc_id", "line"])
 
 
-def _cut(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
+def _cut(batches: Iterator[pa.RecordBatch], column: str, counted: str) -> Iterator[pa.RecordBatch]:
     """Drop the lines covered by windows that begin at the lines in `column`, each with the space up to the next line."""
     for batch in slices(batches):
         words = split_words(batch["text"])
@@ -117,7 +117,7 @@ def _cut(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBa
             texts.append(b"".join(parts).decode())
             removed.append(int(lengths[gone].sum()))
         others = {c: batch[c] for c in batch.schema.names if c != column}
-        columns = others | {"text": pa.array(texts, pa.string()), "removed_words": pa.array(removed, pa.int64())}
+        columns = others | {"text": pa.array(texts, pa.string()), counted: pa.array(removed, pa.int64())}
         yield pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
 
 
@@ -143,19 +143,19 @@ def _id_keys(ids: np.ndarray) -> np.ndarray:
     return mix(ids.astype(np.int64).view(np.uint64) + np.uint64(0x9E3779B97F4A7C15))
 
 
-def without_repeated_lines(docs: DataFrame) -> DataFrame:
-    """Remove repeated lines from every text, and add how many words that removed as `removed_words`.
+def without_repeated_lines(docs: DataFrame, counted: str = "removed_words") -> DataFrame:
+    """Remove repeated lines from every text, and add how many words that removed in the column `counted`.
 
     Takes `doc_id` (unique) and `text`; other columns stay as they are, but for
-    one already named `removed_words`, which is replaced. Words are
+    one that already has this name, which is replaced. Words are
     runs of non-blank characters compared without regard to A-Z or a-z; lines
     without words are not counted. Texts without repeated windows, null and
     empty ones included, come back exactly as they were. A text that repeats
     earlier text as a whole comes back without words. A text without doc_id is
     left alone and makes no other a repeat, and an empty table gives an empty one.
     """
-    docs = docs.drop("removed_words")
-    column = "_" + max(docs.columns, key=len)
+    docs = docs.drop(counted)
+    column = "_" + max([*docs.columns, counted], key=len)
     repeats = checkpointed(repeated_windows(docs).withColumnRenamed("repeats", column))
     known = docs.sparkSession.sparkContext.broadcast(frequent_cells(repeats.select("doc_id").where("doc_id is not null"), _ids, 1))
 
@@ -166,9 +166,9 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
     repeated = repeats_text(F.coalesce("doc_id", F.lit(0).cast("long")))
     # Only texts with repeats are shuffled to their lines, and so at every size; the others stay where they are.
     touched = docs.where(repeated).join(repeats.hint("merge"), "doc_id", "left")
-    cut = map_batches(touched, partial(_cut, column=column), StructType([*docs.schema.fields]).add("removed_words", "long"))
-    others = docs.where(~repeated).withColumn("removed_words", F.lit(0).cast("long"))
-    return others.unionByName(cut.select(*docs.columns, "removed_words"))
+    cut = map_batches(touched, partial(_cut, column=column, counted=counted), StructType([*docs.schema.fields]).add(counted, "long"))
+    others = docs.where(~repeated).withColumn(counted, F.lit(0).cast("long"))
+    return others.unionByName(cut.select(*docs.columns, counted))
 
 
 def unrepeated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
