@@ -18,6 +18,9 @@ from encore.llm.quality import without_low_quality
 from encore.llm.repeated_lines import without_repeated_lines
 from encore.session import scratch_path, table_path
 
+#: Words that a shortened document must keep, as many as the quality rules ask of a delivered one.
+LEAST_WORDS = 50
+
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the documents that pass the quality rules; null and empty texts do not."""
@@ -25,10 +28,16 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Remove lines that repeat earlier text, and documents of which nothing else remains."""
-    left = without_repeated_lines(docs).where(r"removed_words = 0 or text rlike '[^\\x20\\x09-\\x0D]'")
+    """Remove lines that repeat earlier text, and documents of which too little else remains to pass the quality rules.
+
+    A copy of an earlier document thus goes as a whole, and leaves no fragments of the lines in which it differs.
+    """
+    removed = "_" + max(docs.columns, key=len)
+    left = without_repeated_lines(docs, removed)
+    words = F.size(F.regexp_extract_all("text", F.lit(r"[^\x20\x09-\x0D]+"), F.lit(0)))
+    left = left.where((F.col(removed) == 0) | (words >= LEAST_WORDS))
     if "n_chars" in docs.columns:
-        left = left.withColumn("n_chars", F.when(F.col("removed_words") > 0, F.length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType))
+        left = left.withColumn("n_chars", F.when(F.col(removed) > 0, F.length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType))
     return left.select(docs.columns)
 
 
