@@ -38,14 +38,15 @@ BASE_RULES = (
     Rule("access", r"AKIA[A-Z0-9]+", 0, 20),
     Rule("hex", r"[0-9a-f]{24,}", 0, 24),
 )
-#: Published token formats of common services, and credentials inside a URL.
+#: Published token formats of common services, and credentials inside a URL. A URL's scheme is short; without a
+#: bound on it, every letter of a long run would start a search to the end of the run.
 SERVICE_RULES = (
     Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
     Rule("github", r"gh[oprsu]_[A-Za-z0-9]+", 0, 40),
     Rule("slack", r"xox[abprs]-[A-Za-z0-9-]+", 0, 15),
     Rule("google", r"AIza[0-9A-Za-z_-]+", 0, 39),
     Rule("jwt", r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+", 0, 40),
-    Rule("url_login", r"[a-z][a-z0-9+.-]*://[^/\s:@]+:([^/\s:@]+)@", 1, 3),
+    Rule("url_login", r"[a-z][a-z0-9+.-]{0,30}://[^/\s:@]+:([^/\s:@]+)@", 1, 3),
 )
 RULES = BASE_RULES + SERVICE_RULES
 
@@ -133,7 +134,8 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     Takes `doc_id` and `text`; other columns are ignored. Positions count code
     points, `end` is exclusive, and spans are ordered by start and then by the
     rules' order. Matches of one kind never overlap. Null and empty texts have
-    no spans; repeated rows each get their own result.
+    no spans; repeated rows each get their own result; an empty table gives no
+    rows.
     """
     schema = "doc_id long, spans array<struct<kind: string, start: long, end: long>>"
     return map_batches(docs.select("doc_id", "text"), partial(_scan, rules=rules), schema)

@@ -12,6 +12,8 @@ one. Everything is joins and sums over a table of host links.
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -33,7 +35,12 @@ RULES = (Rule("block", "net", "/"), Rule("allow", "example.net", "/en/"), Rule("
 BLOCKED_SITES = ("ads-track", "adult-x", "casino-win", "cheap-pills", "free-bets", "spam-farm")
 TRUSTED_SITES = ("example.net", "org")
 
-DAMPING, STEPS = 0.85, 8
+#: A domain name has at most 253 characters and so 127 labels. Longer hosts are judged too, but no domain is longer.
+MOST_LABELS = 127
+
+DAMPING = 0.85
+#: Scores are final once less than this share of all trust, or distrust, is still to be passed on.
+TOLERANCE = 0.01
 #: A host of no blocked site is blocked if its distrust is over its trust and over so many times an even share.
 LEAST_DISTRUST = 0.25
 
@@ -53,17 +60,22 @@ def url_path(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"^(?s:.*?)://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
-def _parents(host: Column) -> Column:
-    """The host and every domain above it: a.b.c, b.c, c."""
-    labels = F.split(host, r"\.")
-    return F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
+def _most_labels(hosts: Iterable[str]) -> int:
+    return max((host.count(".") + 1 for host in hosts), default=1)
+
+
+def _labels(host: Column) -> Column:
+    return F.length(host) - F.length(F.replace(host, F.lit("."), F.lit(""))) + 1
+
 
+def _first(host: Column, n: Column) -> Column:
+    """The first n labels of a host, or the last ones if n is negative."""
+    return F.call_function("substring_index", host, F.lit("."), n)
 
-def _label_runs(host: Column) -> Column:
-    """Every run of whole labels in the host: a.b has a, a.b and b."""
-    labels = F.split(host, r"[.:]")
-    run = lambda i: F.transform(F.sequence(F.lit(1), F.size(labels) - i + 1), lambda n: F.array_join(F.slice(labels, i, n), "."))
-    return F.array_distinct(F.flatten(F.transform(F.sequence(F.lit(1), F.size(labels)), run)))
+
+def _parents(host: Column, most: int = MOST_LABELS) -> Column:
+    """The host and the domains above it, a.b.c, b.c and c, as far as they have at most `most` labels."""
+    return F.transform(F.sequence(F.least(F.lit(most), _labels(host)), F.lit(1), F.lit(-1)), lambda n: _first(host, -n))
 
 
 def _constants(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
@@ -85,7 +97,7 @@ def host_links(pages: DataFrame, sites: tuple[str, ...]) -> DataFrame:
     links = links.where("src <> dst and src <> ''").groupBy("src", "dst").agg(F.count("*").cast("double").alias("weight"))
     hosts = pages.select(url_host(F.col("url")).alias("host")).where("host <> ''").distinct()
     known = hosts.union(_constants(spark, [(x,) for x in sites], "host: string")).distinct()
-    above = known.select(F.col("host").alias("src"), F.posexplode(_parents(F.col("host"))).alias("up", "host")).where("up > 0")
+    above = known.select(F.col("host").alias("src"), F.posexplode(_parents(F.col("host"))).alias("up", "host")).where("src <> host")
     above = above.join(known, "host").groupBy("src").agg(F.min_by("host", "up").alias("dst"))
     above = above.select("src", "dst", F.lit(1.0).alias("weight"), F.lit(False).alias("down"))
     below = above.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "weight", F.lit(True).alias("down"))
@@ -94,22 +106,30 @@ def host_links(pages: DataFrame, sites: tuple[str, ...]) -> DataFrame:
 
 def hosts_of_sites(hosts: DataFrame, sites: tuple[str, ...]) -> DataFrame:
     """Those of `hosts` (host) in which one of `sites` stands as whole labels, once each."""
-    listed = _constants(hosts.sparkSession, [(x,) for x in sites], "site: string")
-    runs = hosts.distinct().select("host", F.explode(_label_runs(F.col("host"))).alias("site"))
-    return runs.join(F.broadcast(listed), "site").select("host").distinct()
+    names = "|".join(map(re.escape, sites)) or "(?!)"  # without sites, nothing fits
+    listed = F.rlike("host", F.lit(rf"(?:^|[.:])(?:{names})(?:[.:]|$)"))
+    return hosts.groupBy("host").agg(F.bool_or(listed).alias("listed")).where("listed").select("host")
 
 
 def spread(links: DataFrame, seeds: DataFrame) -> DataFrame:
-    """Personalised PageRank from `seeds` (host) along (src, dst, weight): (host, score); hosts out of reach have no row."""
-    start = seeds.select("host", F.lit(1.0 / max(seeds.count(), 1)).alias("score"))
+    """Personalised PageRank from `seeds` (host) along (src, dst, weight): (host, score); hosts out of reach have no row.
+
+    What a step passes on is added to the scores and passed on in the next one,
+    until what is left could change all scores together by less than TOLERANCE.
+    """
     out = links.groupBy("src").agg(F.sum("weight").alias("total"))
-    shares = checkpointed(links.join(out, "src").groupBy("src", "dst").agg(F.sum(F.col("weight") / F.col("total")).alias("share")))
-    scores = start
-    for step in range(1, STEPS + 1):
-        moved = scores.join(shares, F.col("host") == F.col("src")).select(F.col("dst").alias("host"), (F.col("score") * F.col("share") * DAMPING).alias("score"))
-        scores = moved.union(start.withColumn("score", F.col("score") * (1 - DAMPING))).groupBy("host").agg(F.sum("score").alias("score"))
-        scores = checkpointed(scores) if step % 4 == 0 else scores
-    return scores
+    shares = checkpointed(links.join(out, "src").groupBy("src", "dst").agg((F.sum(F.col("weight") / F.col("total")) * DAMPING).alias("share")))
+    first = F.lit((1 - DAMPING) / max(seeds.count(), 1))
+    scores = seeds.select("host", first.alias("passed"), first.alias("score"))
+    left = 1.0
+    while left > TOLERANCE:
+        for _ in range(4):
+            passed = F.col("passed") * F.col("share")
+            moved = scores.where("passed > 0").join(shares, F.col("host") == F.col("src")).select(F.col("dst").alias("host"), passed.alias("passed"), passed.alias("score"))
+            scores = moved.union(scores.withColumn("passed", F.lit(0.0))).groupBy("host").agg(F.sum("passed").alias("passed"), F.sum("score").alias("score"))
+        scores = checkpointed(scores)
+        left = (scores.agg(F.sum("passed")).first()[0] or 0.0) * DAMPING / (1 - DAMPING)
+    return scores.select("host", "score")
 
 
 def judge_hosts(pages: DataFrame, trusted: tuple[str, ...] = TRUSTED_SITES, blocked: tuple[str, ...] = BLOCKED_SITES) -> DataFrame:
@@ -133,12 +153,13 @@ def filter_urls(pages: DataFrame, rules: tuple[Rule, ...] = RULES, trusted: tupl
     Takes `page_id`, `url` and `html`; other columns are ignored. `rule` is the
     longest rule that fits, as host and path, or null; `verdict` is the rule's,
     or else the host's. A null URL or one without `://` has an empty host and
-    path, which no rule fits and no link reaches: it is allowed.
+    path, which no rule fits and no link reaches: it is allowed. Repeated rows
+    each get their verdict, and an empty table gives no rows.
     """
     spark = pages.sparkSession
     hosts = judge_hosts(pages, trusted, blocked).select("host", F.col("verdict").alias("host_verdict"))
     listed = _constants(spark, [*rules], "rule_verdict: string, rule_host: string, rule_path: string")
-    fitting = hosts.select("host", F.explode(_parents(F.col("host"))).alias("rule_host")).join(listed, "rule_host")
+    fitting = hosts.select("host", F.explode(_parents(F.col("host"), _most_labels([x.host for x in rules]))).alias("rule_host")).join(listed, "rule_host")
     rule = F.struct((-F.length(F.concat("rule_host", "rule_path"))).alias("order"), "rule_host", "rule_path", "rule_verdict")
     fitting = fitting.groupBy("host").agg(F.array_sort(F.collect_list(rule)).alias("rules"))
     hosts = checkpointed(hosts.join(fitting, "host", "left"))
