@@ -34,10 +34,12 @@ def reconcile_lines(log_lines: DataFrame, songs: DataFrame, artists: DataFrame,
     event = [F.when(F.col("outcome").isNull(), F.col(c)).alias(c) for c in _EVENT]
     counted = checkpointed(lines.select("file_name", "outcome", *event).groupBy("file_name", "outcome", *_EVENT).agg(F.count("*").alias("lines")))
     events = counted.where("outcome is null and song_title is not null and start_time is not null").select(*_EVENT).distinct()
-    playable = songs.join(artists, "artist_id", "left_semi").select(F.col("title").alias("song_title"), "song_id").distinct()
-    plays = checkpointed(events.join(playable, "song_title"))
-    new = merges.unloaded_plays(plays, songplays, prune=True)
-    found = plays.select(*_EVENT, F.lit(0).alias("new")).unionByName(new.select(*_EVENT, F.lit(1).alias("new"))).groupBy(*_EVENT).agg(F.max("new").alias("new"))
+    playable = songs.join(artists, "artist_id", "left_semi").where("title is not null").select(F.col("title").alias("song_title"), "song_id").distinct()
+    playable = checkpointed(playable)
+    # A title's songs and its loaded plays are counted, so no event is multiplied by its songs.
+    loaded = merges.loaded_matches(songplays, events, playable).groupBy(*_EVENT).agg(F.count("*").alias("loaded"))
+    found = events.join(playable.groupBy("song_title").agg(F.count("*").alias("songs")), "song_title").join(loaded, _EVENT, "left")
+    found = found.select(*_EVENT, (F.coalesce("loaded", F.lit(0)) < F.col("songs")).cast("int").alias("new"))
     same = [counted[c].eqNullSafe(found[c]) for c in _EVENT]
     # Lines without an event have no title, so they meet nothing here.
     settled = counted.join(found, same, "left").select(
