@@ -29,6 +29,14 @@ def test_spread_leaves_many_split_inputs_alone(spark, sf001):
     assert feeds.spread(few, ["file_name", "line_no"]).rdd.getNumPartitions() == cores
 
 
+def test_spread_parts_stay_small_with_more_splits(spark, sf001):
+    from encore.sources import feeds
+
+    splits = spark.sparkContext.defaultParallelism - 1
+    large = tables.log_lines(spark, sf001).repartition(splits)
+    assert feeds.spread(large, ["file_name", "line_no"]).rdd.getNumPartitions() == 4 * splits
+
+
 def test_scans_are_pruned(spark, sf001):
     p = plan(star_analytics.plays_by_hour(spark, sf001))
     assert "ReadSchema: struct<start_time:timestamp_ntz,user_id:bigint>" in p
