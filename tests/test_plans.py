@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 
 
-from encore.plans import activity, layout, star_analytics, staging
+from encore.plans import activity, layout, star_analytics, staging, star_jobs
 from encore.sources import tables
 
 
@@ -37,6 +37,16 @@ def test_spread_parts_stay_small_with_more_splits(spark, sf001):
     assert feeds.spread(large, ["file_name", "line_no"]).rdd.getNumPartitions() == 4 * splits
 
 
+def test_matches_are_made_in_the_last_join(spark, sf001):
+    with_threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joins = [line for line in plan(star_jobs.songplays_from_staging(spark, sf001)).splitlines() if "SortMergeJoin" in line]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", with_threshold)
+    assert len(joins) == 2 and "song_title" in joins[0] and "artist_id" in joins[1]
+
+
 def test_scans_are_pruned(spark, sf001):
     p = plan(star_analytics.plays_by_hour(spark, sf001))
     assert "ReadSchema: struct<start_time:timestamp_ntz,user_id:bigint>" in p
