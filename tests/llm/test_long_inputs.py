@@ -29,6 +29,25 @@ def test_scores_equal_repeated_multiplication(spark):
     assert "x" not in got and sum(abs(got[h] - want[h]) for h in "abcd") < 0.01
 
 
+def test_kinds_of_links_are_followed_together(spark):
+    """Each kind of link gets the scores that it gets alone, in as many jobs as one kind takes."""
+    schema, tracker = "kind string, src string, dst string, weight double", spark.sparkContext.statusTracker()
+    links = spark.createDataFrame([("up", "a", "b", 1.0), ("up", "b", "c", 1.0), ("up", "b", "a", 2.0), ("down", "c", "a", 1.0), ("down", "a", "c", 1.0)], schema)
+    seeds = spark.createDataFrame([("up", "a"), ("down", "c"), ("down", "b")], "kind string, host string")
+
+    def followed(group, links, seeds):
+        spark.sparkContext.setJobGroup(group, group)
+        got = {(r.kind, r.host): r.score for r in spread(links, seeds).collect()}
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        return got, len(tracker.getJobIdsForGroup(group))
+
+    together, jobs = followed("together", links, seeds)
+    alone = [followed(kind, *(x.where(f"kind = '{kind}'") for x in (links, seeds))) for kind in ("up", "down")]
+    apart = alone[0][0] | alone[1][0]
+    assert together.keys() == apart.keys() and all(abs(together[k] - apart[k]) < 0.01 for k in apart)
+    assert jobs < 1.5 * max(n for _, n in alone)
+
+
 def test_hosts_of_many_labels(spark):
     begin = time.monotonic()
     long = ".".join(["a"] * 5000)
