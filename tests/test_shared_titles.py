@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import json
 import tempfile
+from pathlib import Path
 
 import pytest
 
 from encore import schemas
 from encore.operators import ids
-from encore.plans import merges, reconciliation
+from encore.plans import load, merges, reconciliation, warehouse
 from encore.sources import feeds
 from encore.streaming import jobs, sinks
 from tests.conftest import rows
@@ -72,3 +73,24 @@ def test_streamed_matches_are_written_once(spark, feed, kept):
     found = sinks.read_batches(spark, f"{out}/matches", jobs.MATCHES)
     assert found.count() == found.distinct().count() == EVENTS * SONGS
     assert max(kept) <= SONGS
+
+
+def _size(folder):
+    return sum(p.stat().st_size for p in Path(folder.removeprefix("file:")).rglob("*.parquet"))
+
+
+@pytest.fixture
+def popular(spark):
+    """A title with 800 plays and 300 songs."""
+    line = lambda i: {"song": "Same", "ts": 1541289600000 + 1000 * i, "userId": str(i % 90), "sessionId": i % 200, "level": "free", "userAgent": "Browser " * 20}
+    song = lambda i: {"song_id": f"S{i * 7919 % 100003:05}", "title": "Same", "artist_id": f"A{i * 31 % 101:03}", "artist_name": "Artist"}
+    lines = spark.createDataFrame([(f"2018-11-0{1 + i % 2}-events.json", i, json.dumps(line(i))) for i in range(800)], schemas.LOG_LINES)
+    return lines, spark.createDataFrame([(f"song{i}", json.dumps(song(i))) for i in range(SONGS)], schemas.SONG_FILES)
+
+
+def test_loaded_plays_take_little_space(spark, popular):
+    wh = warehouse.create(spark, tempfile.mkdtemp(prefix="encore-shared-") + "/warehouse")
+    load.run_load(wh, *popular)
+    plays = wh.read("songplays")
+    assert plays.select("songplay_id").distinct().count() == plays.count() == wh.total("songplays") > 200_000
+    assert sum(map(_size, wh.folders("songplays"))) < wh.total("songplays")
