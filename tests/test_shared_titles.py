@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import tempfile
 from pathlib import Path
@@ -10,7 +11,7 @@ import pytest
 
 from encore import schemas
 from encore.operators import ids
-from encore.plans import load, merges, reconciliation, warehouse
+from encore.plans import load, merges, reconciliation, star_jobs, warehouse
 from encore.sources import feeds
 from encore.streaming import jobs, sinks
 from tests.conftest import rows
@@ -94,3 +95,12 @@ def test_loaded_plays_take_little_space(spark, popular):
     plays = wh.read("songplays")
     assert plays.select("songplay_id").distinct().count() == plays.count() == wh.total("songplays") > 200_000
     assert sum(map(_size, wh.folders("songplays"))) < wh.total("songplays")
+
+
+def test_lines_are_kept_compressed_by_date(popular):
+    lines = popular[0]
+    dated = star_jobs.dated_lines(lines)
+    assert rows(dated.drop("_file_date")) == rows(lines)
+    assert rows(dated.groupBy("_file_date").count()) == [(dt.date(2018, 11, 1), 400), (dt.date(2018, 11, 2), 400)]
+    text = sum(len(r.body) for r in lines.collect())
+    assert sum(_size(f) for f in {f.rsplit("/", 2)[0] for f in dated.inputFiles()}) < text / 5
