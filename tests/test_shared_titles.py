@@ -8,6 +8,7 @@ import tempfile
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from encore import schemas
 from encore.operators import ids
@@ -97,6 +98,20 @@ def test_loaded_plays_take_little_space(spark, popular):
     assert sum(map(_size, wh.folders("songplays"))) < wh.total("songplays")
 
 
+def test_matched_plays_come_title_by_title(spark):
+    """So that what repeats from play to play stands close together, and compresses well when it is written."""
+    title = F.concat(F.lit("T"), F.pmod(F.hash("id"), F.lit(20)))
+    events = spark.range(0, 400, 1, 4).select(
+        F.lit("1541289600000").alias("ts"), F.lit(1).alias("userid"), F.lit("free").alias("level"), title.alias("song_title"),
+        F.lit(1).alias("sessionid"), F.lit("Here").alias("location"), F.lit("Browser").alias("useragent"),
+    )
+    songs = spark.range(600).select(F.expr("concat('T', id % 20, '-', id)").alias("song_id"), F.expr("concat('T', id % 20)").alias("title"), F.lit("A").alias("artist_id"))
+    plays = merges.matched_plays(events, songs, songs.select("artist_id").distinct())
+    titles = [r.song_id.split("-")[0] for r in plays.collect()]
+    assert len(titles) == 400 * 30
+    assert 1 + sum(a != b for a, b in zip(titles, titles[1:])) == len(set(titles))
+
+
 def test_lines_are_kept_compressed_by_date(popular):
     lines = popular[0]
     dated = star_jobs.dated_lines(lines)
