@@ -2,10 +2,10 @@
 
 A document is the set of its word shingles. Equal sets form one class first, so
 exact copies cost nothing further. Sixteen independent trees then branch the
-classes by chosen minwise tokens: three tokens deep for all of them, and
-further along the remaining tokens where many classes share a node. Small
-nodes are compared exhaustively on short token signatures; that yields
-clusters of possible links, and the full sets inside each cluster decide.
+classes by three chosen minwise tokens each. The classes of a node are all
+compared with each other on short token signatures, those of a large node in
+parts; that yields clusters of possible links, and the full sets inside each
+cluster decide.
 A pair at the threshold of 0.8 meets in a tree with probability 0.8 ** 3, so
 all but about one in 10**5 such pairs meet in some tree.
 """
@@ -28,8 +28,10 @@ from encore.session import checkpointed, table_path
 TREES, DEPTH, TOKENS = 16, 3, 64
 #: Odd multipliers: each orders the shingle hashes anew, and the first in that order is a minwise token.
 MULTIPLIERS = np.random.default_rng(7).integers(0, 2**32, TOKENS, dtype=np.uint32) | np.uint32(1)
-#: Classes compared with each other in a node; a larger node is compared in runs of this many along its path.
-RUN = 512
+#: Classes that one task compares with each other at a time. A larger node is cut into parts, and every two parts are compared.
+RUN = 4096
+#: Classes of small nodes that a task looks at together.
+BATCH_CLASSES = 8192
 #: Least share of equal signature tokens to look at the full sets: over four standard errors below 0.8.
 MAYBE = 0.58
 #: Shingles that one task compares at a time. Larger clusters are cut into blocks.
@@ -87,7 +89,7 @@ def _compare(node: np.ndarray, doc: np.ndarray, size: np.ndarray, tokens: np.nda
     parent, links = list(range(len(ids))), []
     roots = np.arange(len(ids))
     rows = np.arange(len(node))
-    for step in range(1, RUN):
+    for step in range(1, len(node)):
         rows = rows[rows < len(node) - step]
         rows = rows[node[rows] == node[rows + step]]
         if not len(rows):
@@ -121,19 +123,28 @@ def _node_links(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator
     for batch in batches:
         table = pa.Table.from_batches([batch])
         table = pa.concat_tables([held, table]) if held is not None else table
-        if len(table) < 16 * RUN:
+        if len(table) < BATCH_CLASSES:
             held = table
             continue
         node = table["node"].to_numpy()
-        last = int(np.flatnonzero(np.concatenate([[True], node[1:] != node[:-1]]))[-1]) if len(node) else 0
-        cut = last if len(node) - last < RUN else len(node)
-        held = table.slice(cut)
-        if cut:
-            yield links(table.slice(0, cut))
+        last = int(np.flatnonzero(np.concatenate([[True], node[1:] != node[:-1]]))[-1])
+        held = table.slice(last)
+        if last:
+            yield links(table.slice(0, last))
     if held is not None and len(held):
         yield links(held)
 
 
+def _in_parts(nodes: DataFrame) -> DataFrame:
+    """Replace each node of more than RUN classes by smaller ones, so that every two of its classes still share one."""
+    # At most one node in RUN rows is large.
+    large = nodes.groupBy("node").count().where(F.col("count") > RUN).select("node", F.ceil(F.col("count") * 2 / RUN).cast("int").alias("parts"))
+    part = F.expr("cast(pmod(xxhash64(doc_id), parts) as int)")
+    both = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda at: F.xxhash64("node", F.least(part, at), F.greatest(part, at)))
+    node = F.explode(F.when(F.col("parts").isNull(), F.array("node")).otherwise(both)).alias("node")
+    return nodes.join(F.broadcast(large), "node", "left").select(node, *[c for c in nodes.columns if c != "node"])
+
+
 def _sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         sets, bounds = _distinct(*shingles(split_words(batch["text"]), size))
@@ -198,11 +209,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float =
     members = checkpointed(members)
     classes = full.join(members.where("doc_id = class_id").select("doc_id"), "doc_id")
 
-    nodes = classes.select("doc_id", "n_shingles", "tokens", F.posexplode("nodes").alias("tree", "node"))
-    path = F.expr(f"substring(tokens, 1 + (tree * 7) % {TOKENS - 8}, 8)")
-    nodes = nodes.select("node", path.alias("path"), "doc_id", "n_shingles", "tokens")
-    nodes = nodes.repartitionByRange("node", "path", "doc_id").sortWithinPartitions("node", "path", "doc_id")
-    maybe = map_batches(nodes.drop("path"), partial(_node_links, threshold=threshold), "a long, b long")
+    nodes = _in_parts(classes.select(F.explode("nodes").alias("node"), "doc_id", "n_shingles", "tokens"))
+    nodes = nodes.repartition("node").sortWithinPartitions("node", "doc_id")
+    maybe = map_batches(nodes, partial(_node_links, threshold=threshold), "a long, b long")
     clusters = checkpointed(connected_components(maybe).withColumnRenamed("node", "doc_id"))
 
     sized = clusters.join(classes.select("doc_id", "n_shingles"), "doc_id")

@@ -65,6 +65,32 @@ def test_near_duplicates(docs, texts, empty, size):
     assert near_duplicates(empty, size).count() == 0
 
 
+def test_all_classes_of_a_node_are_compared():
+    import numpy as np
+    import pyarrow as pa
+
+    from encore.llm.near_duplicates import TOKENS, _node_links
+
+    tokens = np.random.default_rng(3).integers(0, 256, (1000, TOKENS), np.uint8)
+    tokens[-1] = tokens[0]
+    columns = [pa.array([7] * 1000), pa.array(range(1000)), pa.array([50] * 1000), pa.array([x.tobytes() for x in tokens])]
+    node = pa.RecordBatch.from_arrays(columns, ["node", "doc_id", "n_shingles", "tokens"])
+    assert [x.to_pylist() for x in _node_links(iter([node]), 0.8)] == [[{"a": 0, "b": 999}]]
+
+
+def test_every_two_classes_of_a_large_node_meet_in_a_part(spark, monkeypatch):
+    from encore.llm import near_duplicates
+
+    monkeypatch.setattr(near_duplicates, "RUN", 20)
+    nodes = spark.createDataFrame([(1, i) for i in range(100)] + [(2, i) for i in range(20)], "node long, doc_id long")
+    parts = {}
+    for r in near_duplicates._in_parts(nodes).collect():
+        parts.setdefault(r.node, set()).add(r.doc_id)
+    assert parts.pop(2) == set(range(20))
+    assert {(a, b) for x in parts.values() for a in x for b in x} == {(a, b) for a in range(100) for b in range(100)}
+    assert max(map(len, parts.values())) < 50
+
+
 def test_secrets(spark, empty):
     from encore.llm.secrets import find_secrets, required_trigrams
 
