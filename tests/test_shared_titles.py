@@ -54,6 +54,18 @@ def _written(df):
     return path
 
 
+def test_repeated_details_of_events_take_little_room(spark, star):
+    events = spark.range(5000).select(
+        F.lit("Same").alias("song_title"), (F.lit(1541289600000) + 1000 * F.col("id")).cast("string").alias("ts"), F.col("id").cast("int").alias("userid"),
+        F.lit("free").alias("level"), F.lit(1).alias("sessionid"), F.lit("Here").alias("location"), F.lit("browser " * 100).alias("useragent"),
+    )
+    folder = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:")).parent
+    size = lambda: sum(f.stat().st_size for f in folder.rglob("*") if f.is_file())
+    before = size()
+    merges.new_songplays(star[0], events, star[1].limit(2), star[2])
+    assert size() - before < 5000 * 40  # bytes an event
+
+
 def test_new_plays_are_numbered_without_keeping_them(spark, feed, star, kept):
     loaded, songs, artists = star
     plays = rows(merges.new_songplays(loaded, feeds.staged_events(feed), songs, artists))
