@@ -15,7 +15,7 @@ from encore.operators import ids
 from encore.plans import load, merges, reconciliation, star_jobs, warehouse
 from encore.sources import feeds
 from encore.streaming import jobs, sinks
-from tests.conftest import rows
+from tests.conftest import rows, shuffled_rows
 
 EVENTS, SONGS = 40, 300
 
@@ -110,6 +110,19 @@ def test_loaded_plays_take_little_space(spark, popular):
     assert sum(map(_size, wh.folders("songplays"))) < wh.total("songplays")
 
 
+def test_loaded_plays_are_not_shuffled_for_late_songs(spark, popular):
+    """The plays of earlier nights far outnumber the events, which are matched again when songs arrive late."""
+    lines, songs = popular
+    wh = warehouse.create(spark, tempfile.mkdtemp(prefix="encore-shared-") + "/warehouse")
+    load.run_load(wh, lines, songs)
+    loaded, before = wh.total("songplays"), shuffled_rows(spark)
+    song = json.dumps({"song_id": "LATE", "title": "Same", "artist_id": "LATE", "artist_name": "Late"})
+    late = spark.createDataFrame([("late", song)], schemas.SONG_FILES)
+    load.run_load(wh, None, late, steps=["stage_songs", "songs", "artists", "songplays"])
+    assert wh.total("songplays") == loaded + 800
+    assert shuffled_rows(spark) - before < loaded / 10
+
+
 def test_matched_plays_come_title_by_title(spark):
     """So that what repeats from play to play stands close together, and compresses well when it is written."""
     title = F.concat(F.lit("T"), F.pmod(F.hash("id"), F.lit(20)))
