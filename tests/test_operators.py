@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
-from encore.operators import merge, quality, sequence
-from tests.conftest import rows
+from encore.operators import ids, merge, quality, sequence
+from encore.plans import merges
+from tests.conftest import rows, shuffled_rows
 
 
 def test_new_rows_keeps_null_keys_and_batch_duplicates(spark):
@@ -73,3 +75,19 @@ def test_with_previous_and_runs_match_brute_force(spark):
             want.append((key or "", t, v, last or "", run))
             last = v
     assert got == sorted(want)
+
+
+def test_rows_that_take_several_ids_are_shuffled_once(spark):
+    taken = spark.range(0, 3000, 1, 3).select("id", (F.col("id") % 3).alias("n"))
+    before = shuffled_rows(spark)
+    found = rows(ids.assign_ids(taken, [F.col("id")], "first_id", 7, width="n"))
+    assert found == [(i, i % 3, 7 + sum(k % 3 for k in range(i))) for i in range(3000)]
+    assert shuffled_rows(spark) - before < 4000
+
+
+@pytest.mark.parametrize("sent", [0, 10])
+def test_events_delivered_again_are_left_out(spark, monkeypatch, sent):
+    monkeypatch.setattr(merges, "SENT_ROWS", sent)
+    new = spark.createDataFrame([(None, 1, "a"), (1, 1, "b"), (1, 1, "b"), (2, 1, "c")], "user int, second int, level string")
+    old = spark.createDataFrame([(2, 1), (None, 1)], "user int, second int")
+    assert rows(merges.undelivered(new, old, ["user", "second"])) == [(None, 1, "a"), (1, 1, "b"), (1, 1, "b")]
